@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart import model
 from salesmart.plans import reports
 from salesmart.plans.star import Star, star_from_raw
 from salesmart.sources.inputs import read_input, read_inputs
@@ -128,3 +129,226 @@ def holiday_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     return reports.products_vs_target(load_star(spark, folder), read_input(spark, folder, "product_targets"))
+
+
+# Load jobs: cleaning, rejects, audit, calendar, dimensions and the whole load.
+
+
+def _dims(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    from salesmart.plans.etl import build_dimensions
+
+    return build_dimensions(spark, read_inputs(spark, folder))
+
+
+def read_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the raw export with its declared schema and lands it unchanged as a Parquet table."""
+    from salesmart.session import new_run_dir
+    from salesmart.sources.files import land_raw_sales, read_landed_raw_sales
+
+    path = new_run_dir(spark, "landing") + "/raw_sale_rows"
+    land_raw_sales(read_input(spark, folder, "raw_sale_rows"), path)
+    return read_landed_raw_sales(spark, path)
+
+
+def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.cleaning import clean_sales as clean
+
+    return clean(read_input(spark, folder, "raw_sale_rows"))
+
+
+def reject_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifies every raw row, appends the rejects with their reason and returns them."""
+    from salesmart.operators.cleaning import rejects
+    from salesmart.plans.star import classify
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "rejects")
+    inputs = read_inputs(spark, folder)
+    rejects(classify(inputs.raw, _dims(spark, folder))).write.mode("append").parquet(wh.table_dir(root, "rejects"))
+    return spark.read.schema(model.REJECT_SCHEMA).parquet(wh.table_dir(root, "rejects"))
+
+
+def etl_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.cleaning import audit_counts
+    from salesmart.plans.star import classify
+
+    return audit_counts(classify(read_input(spark, folder, "raw_sale_rows"), _dims(spark, folder)))
+
+
+def unknown_product_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.facts import unknown_product_rows as unknown
+
+    return unknown(read_input(spark, folder, "raw_sale_rows"), read_input(spark, folder, "product_master"))
+
+
+def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.dimensions import current_products
+    from salesmart.plans.facts import build_fact_sales as build
+
+    products = current_products(read_input(spark, folder, "product_master"))
+    return build(read_input(spark, folder, "raw_sale_rows"), products)
+
+
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the calendar and writes it into an empty dim_date table."""
+    from salesmart.plans.dimensions import build_dim_date as build
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "calendar")
+    wh.load_if_empty(spark, build(spark, read_input(spark, folder, "holiday_dates")), root, "dim_date")
+    return wh.read_table(spark, root, "dim_date")
+
+
+def load_dim_store(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.dimensions import load_dim_store as load
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "dim_store")
+    wh.write_snapshot(load(read_input(spark, folder, "store_master")), root, "dim_store")
+    return wh.read_table(spark, root, "dim_store")
+
+
+def load_dim_sales_rep(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.dimensions import load_dim_sales_rep as load
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "dim_sales_rep")
+    wh.write_snapshot(load(read_input(spark, folder, "rep_master")), root, "dim_sales_rep")
+    return wh.read_table(spark, root, "dim_sales_rep")
+
+
+def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts the product feed's current versions into an (initially empty) product dimension."""
+    from salesmart.plans.dimensions import current_products
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "dim_product")
+    products = current_products(read_input(spark, folder, "product_master"))
+    wh.upsert_snapshot(spark, products, root, "dim_product", ["product_id"])
+    return wh.read_table(spark, root, "dim_product")
+
+
+def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the whole load into a new warehouse folder and returns the loaded facts."""
+    from salesmart.plans import etl
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "warehouse")
+    etl.run_etl(spark, read_inputs(spark, folder), root)
+    return wh.read_facts(spark, root)
+
+
+# Integrity checks over the dimensions a load produces.
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.quality import check_required_columns as check
+
+    return check(_dims(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.quality import check_unique_keys as check
+
+    return check(_dims(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.cleaning import clean_sales as clean
+    from salesmart.operators.quality import check_foreign_keys as check
+
+    raw = read_input(spark, folder, "raw_sale_rows")
+    return check(_dims(spark, folder), clean(raw), read_input(spark, folder, "product_master"))
+
+
+def check_store_type_domain(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.quality import check_store_type_domain as check
+
+    return check(_dims(spark, folder)["dim_store"])
+
+
+def check_value_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.quality import check_value_bounds as check
+
+    return check(_dims(spark, folder))
+
+
+def validate_star(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.etl import validate_star as validate
+
+    return validate(spark, read_inputs(spark, folder))
+
+
+# Raw export and product feed analysis.
+
+
+def dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.dedupe import dedupe_raw_rows as dedupe
+
+    return dedupe(read_input(spark, folder, "raw_sale_rows"))
+
+
+def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.dedupe import duplicate_raw_rows as dups
+
+    return dups(read_input(spark, folder, "raw_sale_rows"))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.operators.dedupe import late_arrival_report as late
+
+    return late(read_input(spark, folder, "raw_sale_rows"))
+
+
+def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the dated product history and writes it as a table."""
+    from salesmart.plans.dimensions import product_version_history as history
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "product_history")
+    built = history(read_input(spark, folder, "product_master"))
+    wh.write_snapshot(built, root, "product_history")
+    return wh.read_snapshot(spark, root, "product_history", built.schema)
+
+
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.dimensions import product_price_changes as changes
+
+    return changes(read_input(spark, folder, "product_master"))
+
+
+def facts_priced_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.facts import facts_priced_as_of_sale as priced
+    from salesmart.plans.star import classify
+
+    inputs = read_inputs(spark, folder)
+    return priced(classify(inputs.raw, _dims(spark, folder)), inputs.product_master)
+
+
+def daily_store_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Materialises the daily per-store summary as a table and returns it."""
+    from salesmart.session import new_run_dir
+    from salesmart.sources import warehouse as wh
+
+    root = new_run_dir(spark, "daily_summary")
+    summary = reports.daily_store_summary(load_star(spark, folder))
+    wh.write_snapshot(summary, root, "daily_store_summary")
+    return wh.read_snapshot(spark, root, "daily_store_summary", summary.schema)
+
+
+def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the BI summary as a CSV folder with a header and returns the file read back."""
+    from salesmart.session import new_run_dir
+    from salesmart.sources.files import read_csv, write_csv
+
+    path = new_run_dir(spark, "export") + "/summary_csv"
+    summary = reports.export_summary(load_star(spark, folder))
+    write_csv(summary, path)
+    return read_csv(spark, path, summary)

@@ -143,6 +143,7 @@ def price_as_of_sale(loadable: DataFrame, product_master: DataFrame) -> DataFram
     stacked = versions.unionByName(days).select(
         "product_id",
         "sale_day",
+        "ts",
         "kind",
         F.when(F.col("v_price").isNotNull(), F.struct("v_price", "v_cost")).alias("version"),
     )

@@ -1,41 +1,85 @@
-"""Warehouse tables stored as Parquet folders under one root.
+"""Warehouse tables stored as Parquet folders under one root, written append-only.
 
-Layout: ``<root>/<table>``. The fact table is partitioned by ``sale_month``
-(yyyymm) so that date-bounded reports prune whole months, and is sorted by
-date and store inside each file so that row-group statistics prune further.
-Dimension tables are small and are rewritten whole.
+Layout under ``<root>``:
+
+* ``dim_date`` - the calendar; rows are only ever appended (insert semantics).
+* ``dim_store``, ``dim_sales_rep``, ``dim_product`` and other replaceable
+  tables - one immutable snapshot folder per load (``snapshot=<id>``); readers
+  take the newest snapshot, so a reload replaces the table without deleting
+  the previous one.
+* ``fact_sales`` - appended, partitioned by ``sale_month`` (yyyymm) so that
+  date-bounded reports prune whole months, sorted by date and store inside
+  each file so that row-group statistics prune further.
+* ``rejects`` - appended raw rows with the reason they were not loaded.
+
+Nothing here deletes or overwrites files.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart import model
 
+SNAPSHOT = "snapshot"
+APPEND_ONLY = {"dim_date", "fact_sales", "rejects"}
+
 
 def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def new_snapshot_id() -> str:
+    """Sortable id of a new snapshot: load time in nanoseconds plus a random suffix."""
+    return f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
+def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.parquet(path)
+        if schema is None:
+            df.schema
+        return df
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A star table with its declared columns; an unwritten table reads as empty."""
-    schema = model.STAR_SCHEMAS[name]
+def write_snapshot(df: DataFrame, root: str, name: str) -> str:
+    """Writes ``df`` as a new snapshot of a replaceable table; returns the snapshot id."""
+    sid = new_snapshot_id()
+    df.write.mode("errorifexists").parquet(f"{table_dir(root, name)}/{SNAPSHOT}={sid}")
+    return sid
+
+
+def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The newest snapshot of a replaceable table, or None before its first load."""
     df = try_read(spark, table_dir(root, name))
     if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+        return None
+    latest = df.agg(F.max(SNAPSHOT)).scalar()
+    current = df.filter(F.col(SNAPSHOT) == latest).drop(SNAPSHOT)
+    return current.select(*schema.fieldNames()) if schema is not None else current
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A star table with its declared columns; a table never written reads as empty."""
+    schema = model.STAR_SCHEMAS[name]
+    if name in APPEND_ONLY:
+        df = try_read(spark, table_dir(root, name))
+        df = None if df is None else df.select(*schema.fieldNames())
+    else:
+        df = read_snapshot(spark, root, name, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
 
 
 def is_empty(spark: SparkSession, root: str, name: str) -> bool:
@@ -43,38 +87,43 @@ def is_empty(spark: SparkSession, root: str, name: str) -> bool:
     return df is None or df.isEmpty()
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> None:
-    """Writes a dimension or helper table."""
-    df.write.mode(mode).parquet(table_dir(root, name))
+def append_rows(df: DataFrame, root: str, name: str) -> None:
+    df.write.mode("append").parquet(table_dir(root, name))
+
 
+def create_star_tables(spark: SparkSession, root: str) -> None:
+    """Creates the five star tables empty and typed, so readers find their schemas.
 
-def reset_star_tables(spark: SparkSession, root: str) -> None:
-    """Replaces the five star tables with empty typed ones."""
+    Replaceable tables get an empty snapshot, which hides any earlier one.
+    """
     for name, schema in model.STAR_SCHEMAS.items():
         empty = spark.createDataFrame([], schema)
         if name == "fact_sales":
-            empty = empty.withColumn("sale_month", F.lit(None).cast("int"))
-            empty.write.mode("overwrite").partitionBy("sale_month").parquet(table_dir(root, name))
+            empty.withColumn("sale_month", F.lit(None).cast("int")).write.mode("append").partitionBy(
+                "sale_month"
+            ).parquet(table_dir(root, name))
+        elif name in APPEND_ONLY:
+            append_rows(empty, root, name)
         else:
-            write_table(empty, root, name)
+            write_snapshot(empty, root, name)
 
 
 def load_if_empty(spark: SparkSession, df: DataFrame, root: str, name: str) -> bool:
-    """Writes ``df`` only when the target holds no row; True when it wrote.
+    """Appends ``df`` only when the target holds no row; True when it wrote.
 
-    A partly filled table is left as it is (see ``insert_if_absent`` to complete it).
+    A partly filled table is left as it is (``insert_if_absent`` completes one).
     """
     if not is_empty(spark, root, name):
         return False
-    write_table(df, root, name, "append")
+    append_rows(df, root, name)
     return True
 
 
 def insert_if_absent(spark: SparkSession, df: DataFrame, root: str, name: str, keys: list[str]) -> int:
     """Appends the rows of ``df`` whose key is not yet in the table; existing rows win.
 
-    Returns the number of rows inserted. New rows are materialised once with a
-    reliable checkpoint so that the count and the write see the same rows.
+    Returns the number of rows inserted. The new rows are materialised once
+    with a reliable checkpoint so that the count and the write see the same rows.
     """
     existing = try_read(spark, table_dir(root, name))
     new = df.dropDuplicates(keys)
@@ -83,10 +132,23 @@ def insert_if_absent(spark: SparkSession, df: DataFrame, root: str, name: str, k
     new = new.checkpoint(eager=True)
     n = new.count()
     if n:
-        write_table(new, root, name, "append")
+        append_rows(new, root, name)
     return n
 
 
+def upsert_snapshot(
+    spark: SparkSession, df: DataFrame, root: str, name: str, keys: list[str]
+) -> str:
+    """New snapshot holding ``df`` plus the current rows whose key ``df`` lacks.
+
+    Inserts new keys and replaces changed ones; keys absent from ``df`` keep
+    their current values.
+    """
+    current = read_snapshot(spark, root, name, T.StructType([df.schema[c] for c in df.columns]))
+    merged = df if current is None else df.unionByName(current.join(df.select(*keys), keys, "left_anti"))
+    return write_snapshot(merged, root, name)
+
+
 def next_sale_id(spark: SparkSession, root: str) -> int:
     """One more than the largest sale_id in the fact table (0 for an empty table)."""
     facts = try_read(spark, table_dir(root, "fact_sales"))
@@ -96,24 +158,34 @@ def next_sale_id(spark: SparkSession, root: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def append_facts(facts: DataFrame, root: str, first_sale_id: int = 0) -> None:
-    """Appends facts to ``fact_sales``, partitioned by sale month, sorted by date and store.
+def append_facts(
+    facts: DataFrame,
+    root: str,
+    first_sale_id: int = 0,
+    table: str = "fact_sales",
+    observation: tuple | None = None,
+) -> None:
+    """Appends facts partitioned by sale month, sorted by date and store.
 
     A rebalance by month keeps file counts low while AQE splits a busy month
     over several writers. sale_id is assigned after that shuffle, in the
     writing tasks, so a retried task reproduces ids unique to its partition.
+    ``observation`` is an (Observation, metric columns) pair gathered in the
+    writing tasks, so each row is counted once even when a stage is retried.
     """
     from salesmart.plans.facts import surrogate_keys, with_sale_month
 
+    rows = with_sale_month(facts.drop("sale_id")).hint("rebalance", "sale_month")
+    if observation is not None:
+        obs, metrics = observation
+        rows = rows.observe(obs, *metrics)
     (
-        with_sale_month(facts.drop("sale_id"))
-        .hint("rebalance", "sale_month")
-        .withColumn("sale_id", surrogate_keys(first_sale_id))
+        rows.withColumn("sale_id", surrogate_keys(first_sale_id))
         .select(*model.FACT_COLUMNS, "sale_month")
         .sortWithinPartitions("date_id", "store_id")
         .write.mode("append")
         .partitionBy("sale_month")
-        .parquet(table_dir(root, "fact_sales"))
+        .parquet(table_dir(root, table))
     )
 
 
