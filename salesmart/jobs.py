@@ -352,3 +352,68 @@ def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     summary = reports.export_summary(load_star(spark, folder))
     write_csv(summary, path)
     return read_csv(spark, path, summary)
+
+
+# Incremental and streaming loads.
+
+
+def resume_etl_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the export batches in steps, stops after the first step, restarts and finishes."""
+    from salesmart.plans import incremental
+    from salesmart.session import new_run_dir
+
+    root = new_run_dir(spark, "incremental")
+    inputs = read_inputs(spark, folder)
+    incremental.load_batches(spark, inputs, root, stop_after_steps=1)
+    incremental.load_batches(spark, inputs, root)
+    return incremental.batch_report(spark, root)
+
+
+def _stream_setup(spark: SparkSession, folder: str, label: str):
+    from salesmart.plans.etl import build_dimensions
+    from salesmart.session import new_run_dir
+    from salesmart.streaming.common import raw_stream
+
+    root = new_run_dir(spark, label)
+    stream = raw_stream(spark, folder, file_name="raw_sale_rows.parquet")
+    return root, stream, build_dimensions(spark, read_inputs(spark, folder))
+
+
+def stream_clean_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.streaming import load
+
+    root, stream, dims = _stream_setup(spark, folder, "stream_load")
+    load.stream_clean_and_load(spark, stream, dims, root)
+    return load.streamed_facts(spark, root)
+
+
+def stream_store_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.streaming import load
+
+    root, stream, dims = _stream_setup(spark, folder, "stream_months")
+    load.stream_store_month_revenue(spark, stream, dims, root)
+    return load.current_store_month_revenue(spark, root)
+
+
+def stream_dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.streaming import dedupe
+
+    root, stream, _ = _stream_setup(spark, folder, "stream_dedupe")
+    dedupe.stream_dedupe_raw_rows(spark, stream, root)
+    return dedupe.passed_rows(spark, root)
+
+
+def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.streaming import late
+
+    root, stream, _ = _stream_setup(spark, folder, "stream_late")
+    late.stream_late_rows(spark, stream, root)
+    return late.late_row_counts(spark, root)
+
+
+def stream_quota_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.streaming import alerts
+
+    root, stream, dims = _stream_setup(spark, folder, "stream_alerts")
+    alerts.stream_quota_alerts(spark, stream, dims, root)
+    return alerts.quota_alerts(spark, root)

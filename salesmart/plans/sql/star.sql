@@ -51,7 +51,7 @@ classified AS (
       WHEN r.sale_day NOT BETWEEN DATE '2023-01-01' AND DATE '2024-12-31' THEN 'unknown_date'
     END AS reason,
     CAST(year(r.sale_day) * 10000 + month(r.sale_day) * 100 + day(r.sale_day) AS INTEGER) AS date_id,
-    CAST(trunc(r.quantity) AS INTEGER) AS clean_quantity,
+    TRY_CAST(trunc(r.quantity) AS INTEGER) AS clean_quantity,
     CAST(CASE WHEN isnan(r.discount_pct) THEN NULL
               WHEN r.discount_pct < 0 THEN 0
               WHEN r.discount_pct > 50 THEN 50
