@@ -417,3 +417,53 @@ def stream_quota_alerts(spark: SparkSession, folder: str) -> DataFrame:
     root, stream, dims = _stream_setup(spark, folder, "stream_alerts")
     alerts.stream_quota_alerts(spark, stream, dims, root)
     return alerts.quota_alerts(spark, root)
+
+
+# Estimates and the store network.
+
+
+def approx_distinct_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import estimates
+
+    return estimates.approx_distinct_transactions(load_star(spark, folder))
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import estimates
+
+    return estimates.approx_line_revenue_quantiles(load_star(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import estimates
+
+    return estimates.approx_top_products(load_star(spark, folder))
+
+
+def rep_store_components(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import estimates
+    from salesmart.session import shared_dir
+
+    shared_dir(spark)
+    return estimates.rep_store_components(load_star(spark, folder))
+
+
+# Learned estimates.
+
+
+def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import learning
+
+    return learning.store_revenue_forecast(load_star(spark, folder))
+
+
+def quota_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import learning
+
+    return learning.quota_risk_scores(load_star(spark, folder))
+
+
+def store_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans import learning
+
+    return learning.store_segments(load_star(spark, folder))

@@ -134,3 +134,20 @@ def product_price_changes(product_master: DataFrame) -> DataFrame:
         "new_cost",
         safe_percent(F.col("new_price") - F.col("old_price"), F.col("old_price")).alias("price_change_pct"),
     )
+
+
+def extend_dim_date(
+    spark: SparkSession,
+    root: str,
+    holidays: DataFrame | None = None,
+    start: dt.date = model.CALENDAR_START,
+    end: dt.date = model.CALENDAR_END,
+) -> int:
+    """Adds the days of [start, end] missing from the calendar table at ``root``.
+
+    Existing rows win and are not rewritten; returns the number of days added.
+    Running it again adds nothing.
+    """
+    from salesmart.sources.warehouse import insert_if_absent
+
+    return insert_if_absent(spark, build_dim_date(spark, holidays, start, end), root, "dim_date", ["date_id"])
