@@ -6,16 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Accepted sale-day text once spaces are trimmed: a date, optionally followed by a valid time of day.
+SALE_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+
+
 def parse_sale_date(text: Column) -> Column:
     """Sale day from export text: ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` naming a real day.
 
-    Surrounding spaces are ignored and the time is dropped; anything else is null.
+    Surrounding spaces are ignored and the time is dropped; anything else,
+    including impossible days such as 2023-02-30, is null. The shape is checked
+    with a pattern and the date part converted with Spark's date cast, which
+    is much cheaper per row than a formatter-based parse.
     """
     t = F.trim(text)
-    return F.coalesce(
-        F.try_to_date(t, "yyyy-MM-dd"),
-        F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))),
-    )
+    return F.when(t.rlike(SALE_DAY_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
 def date_key(d: Column) -> Column:

@@ -2,10 +2,12 @@
 
 The folder holds ``raw_sale_rows``, ``store_master``, ``rep_master``,
 ``product_master``, ``product_targets`` and ``holiday_dates`` as
-``<name>.parquet``. Report jobs plan the load and the report in one Spark plan
-(nothing is written); jobs whose purpose is to write tables write them under a
-fresh folder inside the session's shared checkpoint folder and return what
-they wrote, read back.
+``<name>.parquet``. Report jobs read the warehouse loaded from those inputs
+(see ``salesmart.plans.loaded``: loaded once per set of input files, then
+reused). Jobs whose purpose is a step of the load itself (cleaning, rejects,
+dimensions, the load, checks) run that step from the raw inputs; jobs that
+write tables write them under a fresh folder inside the session's shared
+checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -14,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import model
 from salesmart.plans import reports
-from salesmart.plans.star import Star, star_from_raw
+from salesmart.plans.star import Star
 from salesmart.sources.inputs import read_input, read_inputs
 
 
 def load_star(spark: SparkSession, folder: str) -> Star:
-    """The star a load of the folder's inputs produces, planned lazily."""
-    return star_from_raw(spark, read_inputs(spark, folder))
+    """The star loaded from the folder's inputs (loaded once, then read from its warehouse)."""
+    from salesmart.plans.loaded import loaded_star
+
+    return loaded_star(spark, folder)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
