@@ -471,3 +471,19 @@ def store_segments(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.plans import learning
 
     return learning.store_segments(load_star(spark, folder))
+
+
+# Further monitoring reports.
+
+
+def rejects_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject counts per export batch and reason, to watch export quality night by night."""
+    from salesmart.operators.cleaning import rejects_by_batch as by_batch
+    from salesmart.plans.star import classify
+
+    return by_batch(classify(read_input(spark, folder, "raw_sale_rows"), _dims(spark, folder)))
+
+
+def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets (a reference at one store on one day) per store and month."""
+    return reports.basket_summary(load_star(spark, folder))

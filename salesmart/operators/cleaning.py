@@ -167,3 +167,22 @@ def audit_counts(classified: DataFrame) -> DataFrame:
         *model.REJECT_REASONS[4:],
         "fact_rows",
     )
+
+
+def rejects_by_batch(classified: DataFrame) -> DataFrame:
+    """Rejected rows per export batch and reason, with the batch's raw rows and the rejected share."""
+    from salesmart.functions.money import safe_percent
+
+    per_reason = classified.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    totals = per_reason.groupBy("batch_id").agg(F.sum("rows").alias("batch_rows"))
+    return (
+        per_reason.filter(F.col("reason").isNotNull())
+        .join(totals, "batch_id")
+        .select(
+            "batch_id",
+            "reason",
+            F.col("rows").alias("rejected_rows"),
+            F.col("batch_rows").cast("bigint").alias("batch_rows"),
+            safe_percent(F.col("rows"), F.col("batch_rows")).alias("reject_share_pct"),
+        )
+    )

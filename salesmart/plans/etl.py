@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,12 +102,13 @@ def run_etl(
     Steps: calendar (only if empty), dimensions, classification of every raw
     row, validation, rejects appended with their reason, facts appended with
     new distinct sale_ids. In strict mode any reject or failed integrity check
-    raises before rejects or facts are written. The audit is gathered with
-    observed metrics while the two writes run, so the raw rows are read once
-    per write and never counted separately.
+    raises before rejects or facts are written. The classified rows are kept
+    between the two writes, and the audit is gathered with observed metrics
+    while the writes run, so the raw rows are not read again to count them.
     """
     stored = load_dimensions(spark, inputs, root)
-    classified = classify(inputs.raw, stored)
+    # Classified once, kept for both writes; a lost block is recomputed from the raw files.
+    classified = classify(inputs.raw, stored).persist(StorageLevel.MEMORY_AND_DISK)
     if strict:
         validate_star(spark, inputs, strict=True)
         counts = audit_counts(classified).first().asDict()
@@ -124,6 +126,7 @@ def run_etl(
         wh.next_sale_id(spark, root),
         observation=(fact_obs, [F.count(F.lit(1)).alias("fact_rows")]),
     )
+    classified.unpersist()
     per_reason = {r: int(reject_obs.get.get(r, 0)) for r in model.REJECT_REASONS}
     facts = int(fact_obs.get.get("fact_rows", 0))
     raw = facts + sum(per_reason.values())

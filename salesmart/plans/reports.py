@@ -707,3 +707,35 @@ def key_insights(star: Star) -> DataFrame:
         .unionByName(best(cats, "category", "margin", "top_category_by_margin", "category"))
         .unionByName(best(reps, "rep_name", "rev", "top_rep_by_sales", "rep_name", "rep_id"))
     )
+
+
+def basket_summary(star: Star) -> DataFrame:
+    """Baskets per store and month: a basket is one transaction reference at one store on one day.
+
+    Reports the number of baskets, their lines, the mean lines and mean net
+    revenue per basket (2 places, half away from zero) and the largest basket.
+    Lines without a reference belong to no basket.
+    """
+    baskets = (
+        facts_by_day(star, "full_date", "fiscal_year", "month_number")
+        .filter(F.col("transaction_ref").isNotNull())
+        .groupBy("store_id", "fiscal_year", "month_number", "full_date", "transaction_ref")
+        .agg(F.count(F.lit(1)).alias("n"), money_sum("net_revenue").alias("rev"))
+    )
+    per_month = baskets.groupBy("store_id", "fiscal_year", "month_number").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("n").alias("lines"),
+        money_sum("rev").alias("_rev"),
+        F.count("rev").alias("_priced"),
+        F.max("rev").alias("max_basket_revenue"),
+    )
+    return per_month.select(
+        "store_id",
+        F.col("fiscal_year").cast("int").alias("fiscal_year"),
+        F.col("month_number").cast("int").alias("month_number"),
+        "baskets",
+        "lines",
+        ratio_half_up(F.col("lines"), F.col("baskets"), 2).cast(model.PERCENT).alias("avg_lines_per_basket"),
+        ratio_half_up(F.col("_rev"), F.col("_priced"), 2).cast(model.MONEY_SUM).alias("avg_basket_revenue"),
+        "max_basket_revenue",
+    )
