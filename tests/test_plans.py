@@ -21,13 +21,20 @@ def test_reports_stay_in_the_jvm_without_pair_enumeration(spark, small, name):
         assert bad not in text
 
 
+def _read_schemas(text: str, marker: str) -> list[str]:
+    return [line.split("ReadSchema: ")[1] for line in text.splitlines() if marker in line and "ReadSchema" in line]
+
+
 def test_raw_scan_reads_only_needed_columns(spark, small):
-    text = plan(jobs.monthly_trend(spark, small))
-    scans = [line for line in text.splitlines() if "raw_sale_rows" in line and "ReadSchema" in line]
-    assert scans
-    for line in scans:
-        schema = line.split("ReadSchema: ")[1]
-        assert "exported_at" not in schema and "batch_id" not in schema
+    schemas = _read_schemas(plan(jobs.etl_audit(spark, small)), "raw_sale_rows")
+    assert schemas
+    for schema in schemas:
+        assert "exported_at" not in schema and "batch_id" not in schema and "ref_number" not in schema
+
+
+def test_report_reads_only_needed_fact_columns(spark, small):
+    schemas = _read_schemas(plan(jobs.monthly_trend(spark, small)), "net_revenue#")
+    assert schemas == ["struct<date_id:int,quantity:int,net_revenue:decimal(14,2),gross_profit:decimal(14,2)>"]
 
 
 def test_date_filter_reaches_the_fact_scan(spark, small, tmp_path):
