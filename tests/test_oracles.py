@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from salesmart import jobs
@@ -20,3 +22,19 @@ def test_job_matches_statement(spark, small, con, name):
     cols, expected = oracle.run(con, sql.statement(name))
     assert df.columns == cols
     assert oracle.multiset(df.collect()) == expected
+
+
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.mark.parametrize("name", [n for n in sql.names() if not n.startswith(("load_dim", "build_dim"))])
+def test_job_matches_statement_on_odd_rows(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    cols, expected = oracle.run(oracle.duck(odd), sql.statement(name))
+    assert df.columns == cols
+    assert oracle.multiset(df.collect()) == expected
