@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart import model
 from salesmart.sources.inputs import read_raw_sales
 
+# Nulls are written as \N so that an empty text value and a missing one stay apart.
 _CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',

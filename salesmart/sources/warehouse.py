@@ -21,7 +21,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,8 +149,21 @@ def upsert_snapshot(
     return write_snapshot(merged, root, name)
 
 
+SALE_IDS = "_sale_ids"
+_SALE_IDS_SCHEMA = T.StructType([T.StructField("next_sale_id", T.LongType())])
+
+
 def next_sale_id(spark: SparkSession, root: str) -> int:
-    """One more than the largest sale_id in the fact table (0 for an empty table)."""
+    """One more than the largest sale_id in the fact table (0 for an empty table).
+
+    Each fact append records its high-water mark in a one-row file, so this
+    reads a tiny table instead of the sale_id column of every fact.
+    """
+    marks = try_read(spark, table_dir(root, SALE_IDS), _SALE_IDS_SCHEMA)
+    if marks is not None:
+        top = marks.agg(F.max("next_sale_id")).first()[0]
+        if top is not None:
+            return int(top)
     facts = try_read(spark, table_dir(root, "fact_sales"))
     if facts is None:
         return 0
@@ -179,14 +192,22 @@ def append_facts(
     if observation is not None:
         obs, metrics = observation
         rows = rows.observe(obs, *metrics)
+    ids = Observation("sale_ids")
     (
         rows.withColumn("sale_id", surrogate_keys(first_sale_id))
+        .observe(ids, F.max("sale_id").alias("top"))
         .select(*model.FACT_COLUMNS, "sale_month")
         .sortWithinPartitions("date_id", "store_id")
         .write.mode("append")
         .partitionBy("sale_month")
         .parquet(table_dir(root, table))
     )
+    top = ids.get.get("top")
+    if table == "fact_sales" and top is not None:
+        spark = facts.sparkSession
+        spark.createDataFrame([(int(top) + 1,)], _SALE_IDS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            table_dir(root, SALE_IDS)
+        )
 
 
 def read_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -41,8 +41,7 @@ def stream_late_rows(spark: SparkSession, stream: DataFrame, root: str, delay_da
         before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.greatest(F.max("batch_max").over(before), F.lit(carried).cast("date"))
         marks = per_batch.select("batch_id", F.date_sub(earlier, delay_days).alias("watermark"))
-        # One row per export batch of this epoch.
-        flagged = clean.join(F.broadcast(marks), "batch_id", "inner").withColumn(
+        flagged = clean.join(marks, "batch_id", "inner").withColumn(
             "late", F.coalesce(F.col("sale_date") < F.col("watermark"), F.lit(False))
         )
         counts = flagged.groupBy("store_id", "sale_date").agg(
