@@ -161,23 +161,17 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Classifies every raw row, appends the rejects with their reason and returns them."""
-    from salesmart.operators.cleaning import rejects
-    from salesmart.plans.star import classify
-    from salesmart.session import new_run_dir
-    from salesmart.sources import warehouse as wh
+    """The rejects table the load wrote: every raw row that did not become a fact, with its reason."""
+    from salesmart.plans.loaded import loaded_rejects
 
-    root = new_run_dir(spark, "rejects")
-    inputs = read_inputs(spark, folder)
-    rejects(classify(inputs.raw, _dims(spark, folder))).write.mode("append").parquet(wh.table_dir(root, "rejects"))
-    return spark.read.schema(model.REJECT_SCHEMA).parquet(wh.table_dir(root, "rejects"))
+    return loaded_rejects(spark, folder)
 
 
 def etl_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.operators.cleaning import audit_counts
-    from salesmart.plans.star import classify
+    """The audit counts recorded by the load run."""
+    from salesmart.plans.loaded import loaded_audit
 
-    return audit_counts(classify(read_input(spark, folder, "raw_sale_rows"), _dims(spark, folder)))
+    return loaded_audit(spark, folder)
 
 
 def unknown_product_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,21 +14,17 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.plans.star import Star, star_from_warehouse
 from salesmart.session import shared_dir
+from salesmart.sources.warehouse import _hadoop_fs
 from salesmart.sources.inputs import read_inputs, table_path
 
 AUDIT = "_load_audit"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """Digest of every input file's path, size and modification time."""
     digest = hashlib.sha256()
@@ -71,3 +67,16 @@ def loaded_root(spark: SparkSession, folder: str) -> str:
 def loaded_star(spark: SparkSession, folder: str) -> Star:
     """The star loaded from ``folder``'s inputs, read from its warehouse."""
     return star_from_warehouse(spark, loaded_root(spark, folder))
+
+
+def loaded_audit(spark: SparkSession, folder: str):
+    """The audit counts recorded by the load of ``folder``'s inputs (one row)."""
+    cols = ["raw_rows", *model.CLEANING_REASONS, "clean_rows", *model.REJECT_REASONS[4:], "fact_rows"]
+    return spark.read.parquet(f"{loaded_root(spark, folder)}/{AUDIT}").select(*[F.col(c).cast("bigint") for c in cols])
+
+
+def loaded_rejects(spark: SparkSession, folder: str):
+    """The raw rows the load of ``folder``'s inputs rejected, with their reasons."""
+    from salesmart.sources.warehouse import table_dir
+
+    return spark.read.schema(model.REJECT_SCHEMA).parquet(table_dir(loaded_root(spark, folder), "rejects"))

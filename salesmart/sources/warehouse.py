@@ -61,14 +61,28 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> str:
     return sid
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest complete snapshot of a table, found by listing (no Spark job)."""
+    pattern, fs = _hadoop_fs(spark, f"{table_dir(root, name)}/{SNAPSHOT}=*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return max(st.getPath().getParent().toString() for st in found)
+
+
 def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The newest snapshot of a replaceable table, or None before its first load."""
-    df = try_read(spark, table_dir(root, name))
-    if df is None:
+    folder = latest_snapshot(spark, root, name)
+    if folder is None:
         return None
-    latest = df.agg(F.max(SNAPSHOT)).scalar()
-    current = df.filter(F.col(SNAPSHOT) == latest).drop(SNAPSHOT)
-    return current.select(*schema.fieldNames()) if schema is not None else current
+    df = spark.read.schema(schema).parquet(folder) if schema is not None else spark.read.parquet(folder)
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _read_schemas(text: str, marker: str) -> list[str]:
 
 
 def test_raw_scan_reads_only_needed_columns(spark, small):
-    schemas = _read_schemas(plan(jobs.etl_audit(spark, small)), "raw_sale_rows")
+    schemas = _read_schemas(plan(jobs.unknown_product_rows(spark, small)), "raw_sale_rows")
     assert schemas
     for schema in schemas:
         assert "exported_at" not in schema and "batch_id" not in schema and "ref_number" not in schema
