@@ -41,7 +41,9 @@ def stream_dedupe_raw_rows(
 
     def body(batch: DataFrame, epoch: int, attempt: str) -> dict:
         prev = commits.latest_before(epoch)
-        per_batch = batch.groupBy(*model.LINE_COLUMNS, "batch_id").agg(F.min("exported_at").alias("exported_at"))
+        per_batch = (
+            batch.groupBy(*model.LINE_COLUMNS, "batch_id").agg(F.min("exported_at").alias("exported_at")).persist()
+        )
         lines = per_batch.groupBy(*model.LINE_COLUMNS).agg(
             F.array_sort(F.collect_list(F.struct("batch_id", "exported_at"))).alias("arrivals")
         )
@@ -73,12 +75,13 @@ def stream_dedupe_raw_rows(
             *model.LINE_COLUMNS,
         )
         commits.write(passed, "passed_rows", epoch, attempt)
-        horizon = batch.agg(F.max("exported_at")).first()[0]
+        horizon = per_batch.agg(F.max("exported_at")).first()[0]
         touched = walked.select(*model.LINE_COLUMNS, F.coalesce("w.last", "prev_last").alias("last_passed"))
         untouched = state.alias("s").join(lines.alias("l"), _line_match("s", "l"), "left_anti")
         kept = touched.unionByName(untouched).filter(F.col("last_passed") >= F.lit(horizon) - memory)
         commits.write(kept, "dedupe_state", epoch, attempt)
         walked.unpersist()
+        per_batch.unpersist()
         return {}
 
     run_to_end(stream.writeStream.foreachBatch(exactly_once(commits, body)), f"{root}/_checkpoint")
