@@ -43,6 +43,26 @@ def _with_rep(df: DataFrame, star: Star, *cols: Column | str) -> DataFrame:
     return df.join(star.dim_sales_rep.select("rep_id", *cols), "rep_id", "inner")
 
 
+def _resum(col: str | Column) -> Column:
+    """Sum of partial money sums, back to decimal(24,2); null when every part is null."""
+    return F.sum(col).cast(model.MONEY_SUM)
+
+
+def by_key(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Facts aggregated by ``keys`` before any dimension attribute is joined.
+
+    Joining attributes to these totals instead of to every fact keeps the
+    shuffle (and any rollup's row expansion) proportional to the number of
+    keys, not of facts.
+    """
+    return facts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _units().alias("units"),
+        money_sum("net_revenue").alias("net"),
+        money_sum("gross_profit").alias("profit"),
+    )
+
+
 def monthly_trend(star: Star) -> DataFrame:
     """Monthly line count, units, net revenue, gross profit and margin."""
     monthly = (
@@ -70,9 +90,9 @@ def monthly_trend(star: Star) -> DataFrame:
 def regional_ranking(star: Star) -> DataFrame:
     """Regions ranked by net revenue with share of the total and a running total."""
     regions = (
-        _with_store(star.fact_sales, star, "region")
+        _with_store(by_key(star.fact_sales, ["store_id"]), star, "region")
         .groupBy("region")
-        .agg(money_sum("net_revenue").alias("total_revenue"), _units().alias("total_units"))
+        .agg(_resum("net").alias("total_revenue"), F.sum("units").cast("bigint").alias("total_units"))
     )
     return regions.select(
         "region",
@@ -89,16 +109,24 @@ def category_rollup(star: Star) -> DataFrame:
 
     Subtotal rows and real null values are both labelled "[ ALL ... ]"; the
     sort uses the unlabelled values, nulls last, detail rows before subtotals.
+    Facts are totalled per product first, so the rollup expands product rows.
     """
+    per_product = star.fact_sales.groupBy("product_id").agg(
+        money_sum("net_revenue").alias("net"),
+        _units().alias("units"),
+        money_sum("gross_profit").alias("profit"),
+        F.sum("unit_price").alias("price_sum"),
+        F.count("unit_price").alias("price_n"),
+    )
     rolled = (
-        _with_product(star.fact_sales, star, "category", "subcategory")
+        _with_product(per_product, star, "category", "subcategory")
         .rollup("category", "subcategory")
         .agg(
-            money_sum("net_revenue").alias("net_revenue"),
-            _units().alias("units_sold"),
-            money_sum("gross_profit").alias("gross_profit"),
-            F.sum("unit_price").alias("_price_sum"),
-            F.count("unit_price").alias("_price_n"),
+            _resum("net").alias("net_revenue"),
+            F.sum("units").cast("bigint").alias("units_sold"),
+            _resum("profit").alias("gross_profit"),
+            F.sum("price_sum").alias("_price_sum"),
+            F.sum("price_n").alias("_price_n"),
             F.grouping_id().alias("_level"),
         )
     )
@@ -116,10 +144,11 @@ def category_rollup(star: Star) -> DataFrame:
 
 def store_name_months(star: Star) -> DataFrame:
     """Net revenue per store name (namesakes merge), year and month with facts."""
+    per_store = by_key(facts_by_day(star, "fiscal_year", "month_number"), ["store_id", "fiscal_year", "month_number"])
     return (
-        _with_store(facts_by_day(star, "fiscal_year", "month_number"), star, "store_name")
+        _with_store(per_store, star, "store_name")
         .groupBy("store_name", "fiscal_year", "month_number")
-        .agg(money_sum("net_revenue").alias("revenue"))
+        .agg(_resum("net").alias("revenue"))
         .select(
             "store_name",
             F.col("fiscal_year").cast("int"),
@@ -168,13 +197,12 @@ def store_next_month_revenue(star: Star) -> DataFrame:
 
 def rep_quota_attainment(star: Star) -> DataFrame:
     """Monthly sales of each rep at each selling store against the rep's whole monthly quota."""
-    facts = _with_rep(
-        facts_by_day(star, "fiscal_year", "month_number"), star, "rep_name", "monthly_quota"
+    per_rep_store = by_key(
+        facts_by_day(star, "fiscal_year", "month_number"), ["rep_id", "store_id", "fiscal_year", "month_number"]
     )
-    monthly = (
-        _with_store(facts, star, "store_name")
-        .groupBy("rep_id", "rep_name", "monthly_quota", "store_name", "fiscal_year", "month_number")
-        .agg(money_sum("net_revenue").alias("actual_sales"))
+    named = _with_store(_with_rep(per_rep_store, star, "rep_name", "monthly_quota"), star, "store_name")
+    monthly = named.groupBy("rep_id", "rep_name", "monthly_quota", "store_name", "fiscal_year", "month_number").agg(
+        _resum("net").alias("actual_sales")
     )
     actual, quota = F.col("actual_sales"), F.col("monthly_quota")
     return monthly.select(
@@ -194,11 +222,10 @@ def rep_quota_attainment(star: Star) -> DataFrame:
 
 def product_performance(star: Star) -> DataFrame:
     """Net revenue and units per product_id (namesakes stay apart)."""
-    return (
-        _with_product(star.fact_sales, star, "product_name", "category")
-        .groupBy("product_id", "product_name", "category")
-        .agg(money_sum("net_revenue").alias("net_revenue"), _units().alias("units_sold"))
+    totals = by_key(star.fact_sales, ["product_id"]).select(
+        "product_id", F.col("net").alias("net_revenue"), F.col("units").alias("units_sold")
     )
+    return _with_product(totals, star, "product_name", "category")
 
 
 def top_bottom_products(star: Star, n: int = 10) -> DataFrame:
@@ -295,16 +322,17 @@ def weekly_trend(star: Star) -> DataFrame:
 
 
 def geography_rollup(star: Star) -> DataFrame:
-    """Revenue, units and selling stores by region, province and city with subtotals."""
-    rolled = (
-        _with_store(star.fact_sales, star, "region", "province", "city")
-        .rollup("region", "province", "city")
-        .agg(
-            money_sum("net_revenue").alias("net_revenue"),
-            _units().alias("units_sold"),
-            F.countDistinct("store_id").cast("int").alias("stores"),
-            F.grouping_id().alias("_level"),
-        )
+    """Revenue, units and selling stores by region, province and city with subtotals.
+
+    Facts are totalled per store first; each store then is one row of the
+    rollup, so counting rows counts distinct selling stores.
+    """
+    per_store = _with_store(by_key(star.fact_sales, ["store_id"]), star, "region", "province", "city")
+    rolled = per_store.rollup("region", "province", "city").agg(
+        _resum("net").alias("net_revenue"),
+        F.sum("units").cast("bigint").alias("units_sold"),
+        F.count("store_id").cast("int").alias("stores"),
+        F.grouping_id().alias("_level"),
     )
     level = (
         F.when(F.col("_level") == 0, "city")
@@ -337,12 +365,12 @@ def store_ranking(star: Star) -> DataFrame:
 def category_margin(star: Star) -> DataFrame:
     """Net revenue, units, gross profit and margin per product category."""
     cats = (
-        _with_product(star.fact_sales, star, "category")
+        _with_product(by_key(star.fact_sales, ["product_id"]), star, "category")
         .groupBy("category")
         .agg(
-            money_sum("net_revenue").alias("net_revenue"),
-            _units().alias("units_sold"),
-            money_sum("gross_profit").alias("gross_profit"),
+            _resum("net").alias("net_revenue"),
+            F.sum("units").cast("bigint").alias("units_sold"),
+            _resum("profit").alias("gross_profit"),
         )
     )
     return cats.select(
@@ -358,14 +386,21 @@ def discount_mix_by_region(star: Star) -> DataFrame:
     """Discounted versus full-price lines and revenue per region."""
     d = F.col("discount_pct")
     net = F.col("net_revenue")
+    per_store = star.fact_sales.groupBy("store_id").agg(
+        F.count_if(d > 0).alias("dl"),
+        F.count_if(d == 0).alias("fl"),
+        money_sum(F.when(d > 0, net)).alias("dr"),
+        money_sum(F.when(d == 0, net)).alias("fr"),
+    )
+    zero = F.lit(0).cast(model.MONEY_SUM)
     regions = (
-        _with_store(star.fact_sales, star, "region")
+        _with_store(per_store, star, "region")
         .groupBy("region")
         .agg(
-            F.count_if(d > 0).alias("discounted_lines"),
-            F.count_if(d == 0).alias("full_price_lines"),
-            F.coalesce(money_sum(F.when(d > 0, net)), F.lit(0).cast(model.MONEY_SUM)).alias("discounted_revenue"),
-            F.coalesce(money_sum(F.when(d == 0, net)), F.lit(0).cast(model.MONEY_SUM)).alias("full_price_revenue"),
+            F.sum("dl").cast("bigint").alias("discounted_lines"),
+            F.sum("fl").cast("bigint").alias("full_price_lines"),
+            F.coalesce(_resum("dr"), zero).alias("discounted_revenue"),
+            F.coalesce(_resum("fr"), zero).alias("full_price_revenue"),
         )
     )
     disc, full = F.col("discounted_revenue"), F.col("full_price_revenue")
@@ -380,28 +415,33 @@ def discount_mix_by_region(star: Star) -> DataFrame:
 
 
 def transaction_totals(star: Star) -> DataFrame:
-    """Totals per transaction reference, with how many stores and days reuse it."""
-    return (
-        facts_by_day(star, "full_date")
-        .filter(F.col("transaction_ref").isNotNull())
-        .groupBy("transaction_ref")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            _units().alias("units_sold"),
-            money_sum("net_revenue").alias("net_revenue"),
-            F.countDistinct("store_id").cast("int").alias("stores"),
-            F.countDistinct("full_date").cast("int").alias("days"),
-            F.min("full_date").alias("first_date"),
-        )
+    """Totals per transaction reference, with how many stores and days reuse it.
+
+    Lines are first totalled per reference, store and day (almost always one
+    group per transaction), so the two distinct counts run over those groups
+    rather than over every line.
+    """
+    per_visit = by_key(
+        facts_by_day(star, "full_date").filter(F.col("transaction_ref").isNotNull()),
+        ["transaction_ref", "store_id", "full_date"],
+    )
+    return per_visit.groupBy("transaction_ref").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("units").cast("bigint").alias("units_sold"),
+        _resum("net").alias("net_revenue"),
+        F.countDistinct("store_id").cast("int").alias("stores"),
+        F.countDistinct("full_date").cast("int").alias("days"),
+        F.min("full_date").alias("first_date"),
     )
 
 
 def region_category_revenue(star: Star) -> DataFrame:
     """Net revenue of each category within each region, with its share and rank there."""
+    pairs = by_key(star.fact_sales, ["store_id", "product_id"])
     cells = (
-        _with_product(_with_store(star.fact_sales, star, "region"), star, "category")
+        _with_product(_with_store(pairs, star, "region"), star, "category")
         .groupBy("region", "category")
-        .agg(money_sum("net_revenue").alias("net_revenue"), _units().alias("units_sold"))
+        .agg(_resum("net").alias("net_revenue"), F.sum("units").cast("bigint").alias("units_sold"))
     )
     return cells.select(
         "region",
@@ -511,16 +551,14 @@ def product_monthly_sales(star: Star) -> DataFrame:
 
 def away_from_home_sales(star: Star) -> DataFrame:
     """How much of each rep's revenue is sold away from the rep's home store."""
-    facts = star.fact_sales.join(
+    per_store = by_key(star.fact_sales, ["rep_id", "store_id"]).join(
         star.dim_sales_rep.select("rep_id", F.col("store_id").alias("home_store_id")), "rep_id", "inner"
     )
     away = ~F.col("store_id").eqNullSafe(F.col("home_store_id"))
-    reps = facts.groupBy("rep_id", "home_store_id").agg(
-        money_sum("net_revenue").alias("total_sales"),
-        F.count_if(away).alias("away_lines"),
-        F.coalesce(money_sum(F.when(away, F.col("net_revenue"))), F.lit(0).cast(model.MONEY_SUM)).alias(
-            "away_sales"
-        ),
+    reps = per_store.groupBy("rep_id", "home_store_id").agg(
+        _resum("net").alias("total_sales"),
+        F.coalesce(F.sum(F.when(away, F.col("lines"))), F.lit(0)).cast("bigint").alias("away_lines"),
+        F.coalesce(_resum(F.when(away, F.col("net"))), F.lit(0).cast(model.MONEY_SUM)).alias("away_sales"),
     )
     return reps.select(
         "rep_id",
@@ -561,10 +599,10 @@ def holiday_sales_lift(star: Star, holidays: DataFrame) -> DataFrame:
     (null region) or for exactly that region text.
     """
     days = (
-        _with_store(facts_by_day(star, "full_date"), star, "region")
+        _with_store(by_key(facts_by_day(star, "full_date"), ["store_id", "full_date"]), star, "region")
         .filter(F.col("region").isNotNull())
         .groupBy("region", "full_date")
-        .agg(money_sum("net_revenue").alias("revenue"))
+        .agg(_resum("net").alias("revenue"))
     )
     # The holiday list holds at most one row per day and region; it is small.
     everywhere = holidays.filter(F.col("region").isNull()).select(
@@ -629,15 +667,16 @@ def products_vs_target(star: Star, targets: DataFrame) -> DataFrame:
 
 def export_summary(star: Star) -> DataFrame:
     """Units, revenue and profit by year, month, region and category."""
-    facts = _with_product(
-        _with_store(facts_by_day(star, "fiscal_year", "month_number"), star, "region"), star, "category"
+    cells = by_key(
+        facts_by_day(star, "fiscal_year", "month_number"), ["fiscal_year", "month_number", "store_id", "product_id"]
     )
+    facts = _with_product(_with_store(cells, star, "region"), star, "category")
     return (
         facts.groupBy("fiscal_year", "month_number", "region", "category")
         .agg(
-            _units().alias("units_sold"),
-            money_sum("net_revenue").alias("net_revenue"),
-            money_sum("gross_profit").alias("gross_profit"),
+            F.sum("units").cast("bigint").alias("units_sold"),
+            _resum("net").alias("net_revenue"),
+            _resum("profit").alias("gross_profit"),
         )
         .select(
             F.col("fiscal_year").cast("int"),
@@ -660,10 +699,10 @@ def key_insights(star: Star) -> DataFrame:
     facts = star.fact_sales
     total = facts.agg(money_sum("net_revenue")).scalar()
     regions = (
-        _with_store(facts, star, "region")
+        _with_store(by_key(facts, ["store_id"]), star, "region")
         .filter(F.col("region").isNotNull())
         .groupBy("region")
-        .agg(money_sum("net_revenue").alias("rev"))
+        .agg(_resum("net").alias("rev"))
     )
     top2 = regions.orderBy(F.col("rev").desc_nulls_last(), "region").limit(2)
     two = top2.agg(
@@ -677,13 +716,13 @@ def key_insights(star: Star) -> DataFrame:
         F.when(F.col("n") == 2, safe_percent(F.col("rev"), total)).cast(model.MONEY_SUM).alias("value"),
     )
     cats = (
-        _with_product(facts, star, "category")
+        _with_product(by_key(facts, ["product_id"]), star, "category")
         .filter(F.col("category").isNotNull())
         .groupBy("category")
         .agg(
-            money_sum("net_revenue").alias("rev"),
-            _units().alias("units"),
-            money_sum("gross_profit").alias("profit"),
+            _resum("net").alias("rev"),
+            F.sum("units").cast("bigint").alias("units"),
+            _resum("profit").alias("profit"),
         )
         .withColumn("margin", safe_percent(F.col("profit"), F.col("rev")))
     )
