@@ -68,8 +68,13 @@ def top_and_bottom_by_dense_rank(perf: DataFrame, value: str, n: int = 10) -> tu
     Only the n largest and the n smallest distinct values can qualify, so both
     tiers come from bounded top-n lists of distinct values joined back to the
     rows; the row count and the number of distinct values are scalar
-    subqueries. No window spans all rows.
+    subqueries. No window spans all rows. ``perf`` is materialised once with a
+    reliable checkpoint, so its inputs are read once for all these uses.
     """
+    from salesmart.session import shared_dir
+
+    shared_dir(perf.sparkSession)
+    perf = perf.checkpoint(eager=True)
     values = perf.select(F.col(value).alias("_v")).distinct()
     rows = perf.agg(F.count(F.lit(1))).scalar()
     distinct_values = values.agg(F.count(F.lit(1))).scalar()

@@ -58,8 +58,14 @@ def heavy_hitters(df: DataFrame, item: str, weight: str, share: float, k: int =
             T.StructField("is_total", T.BooleanType()),
         ]
     )
-    summaries = df.select(F.col(item).cast("bigint").alias(item), F.col(weight)).mapInPandas(
-        _misra_gries(item, weight, k), schema
+    from salesmart.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    # At most k + 1 rows per partition; materialised so the rows are summarised in one pass.
+    summaries = (
+        df.select(F.col(item).cast("bigint").alias(item), F.col(weight))
+        .mapInPandas(_misra_gries(item, weight, k), schema)
+        .checkpoint(eager=True)
     )
     total = summaries.filter("is_total").agg(F.sum("weight")).scalar()
     merged = summaries.filter(~F.col("is_total")).groupBy("item").agg(F.sum("weight").alias("weight_estimate"))

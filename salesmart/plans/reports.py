@@ -255,18 +255,26 @@ def top_products_per_category(star: Star, n: int = 3) -> DataFrame:
 
 
 def monthly_yoy_growth(star: Star) -> DataFrame:
-    """Each month's revenue against the same month of the year before."""
+    """Each month's revenue against the same month of the year before.
+
+    The previous year's revenue comes from a range frame of exactly one year
+    over the months of the same number, so it is null when that month had no
+    facts, and the monthly totals are computed once.
+    """
     monthly = (
         facts_by_day(star, "fiscal_year", "month_number")
         .groupBy("fiscal_year", "month_number")
         .agg(money_sum("net_revenue").alias("revenue"))
         .select(F.col("fiscal_year").cast("int"), F.col("month_number").cast("int"), "revenue")
     )
-    prev = monthly.select(
-        (F.col("fiscal_year") + 1).alias("fiscal_year"), "month_number", F.col("revenue").alias("prev_year_revenue")
+    year_before = Window.partitionBy("month_number").orderBy("fiscal_year").rangeBetween(-1, -1)
+    with_prev = monthly.withColumn(
+        "prev_year_revenue", F.sum("revenue").over(year_before).cast(model.MONEY_SUM)
+    ).withColumn(
+        "prev_year_revenue",
+        F.when(F.count("revenue").over(year_before) > 0, F.col("prev_year_revenue")),
     )
-    joined = monthly.join(prev, ["fiscal_year", "month_number"], "left")
-    return joined.select(
+    return with_prev.select(
         "fiscal_year",
         "month_number",
         "revenue",
@@ -694,12 +702,26 @@ def key_insights(star: Star) -> DataFrame:
     """Five headline facts: top-two region share, top category by revenue, units and margin, top rep.
 
     Groups with a null name are left out; ties go to the first name in
-    ascending order. Each pick is a bounded top-n over aggregated rows.
+    ascending order. Each pick is a bounded top-n over aggregated rows. Facts
+    are totalled per store, per product and per rep; the store and product
+    totals, each used several times, are materialised with a reliable
+    checkpoint, so each total reads the facts once.
     """
-    facts = star.fact_sales
-    total = facts.agg(money_sum("net_revenue")).scalar()
+    from salesmart.session import shared_dir
+
+    shared_dir(star.fact_sales.sparkSession)
+    per_key = {
+        "store_id": by_key(star.fact_sales, ["store_id"]).checkpoint(eager=True),
+        "product_id": by_key(star.fact_sales, ["product_id"]).checkpoint(eager=True),
+        "rep_id": by_key(star.fact_sales, ["rep_id"]),
+    }
+    total = per_key["store_id"].agg(_resum("net")).scalar()
+
+    def totals(key: str) -> DataFrame:
+        return per_key[key]
+
     regions = (
-        _with_store(by_key(facts, ["store_id"]), star, "region")
+        _with_store(totals("store_id"), star, "region")
         .filter(F.col("region").isNotNull())
         .groupBy("region")
         .agg(_resum("net").alias("rev"))
@@ -716,7 +738,7 @@ def key_insights(star: Star) -> DataFrame:
         F.when(F.col("n") == 2, safe_percent(F.col("rev"), total)).cast(model.MONEY_SUM).alias("value"),
     )
     cats = (
-        _with_product(by_key(facts, ["product_id"]), star, "category")
+        _with_product(totals("product_id"), star, "category")
         .filter(F.col("category").isNotNull())
         .groupBy("category")
         .agg(
@@ -735,8 +757,8 @@ def key_insights(star: Star) -> DataFrame:
         ).select(F.lit(insight).alias("insight"), "subject", "value")
 
     reps = (
-        facts.groupBy("rep_id")
-        .agg(money_sum("net_revenue").alias("rev"))
+        totals("rep_id")
+        .select("rep_id", F.col("net").alias("rev"))
         .join(star.dim_sales_rep.select("rep_id", "rep_name"), "rep_id", "inner")
         .filter(F.col("rep_name").isNotNull())
     )
