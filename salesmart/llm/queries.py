@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language, mixing, packing, quality, token_counts
+from salesmart.llm import decontamination, language, mixing, near_duplicates, packing, quality, token_counts
 from salesmart.llm.columns import held_out
 from salesmart.llm.vocabulary import Vocabulary
 
@@ -66,3 +66,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (hits > 0).alias("contaminated"),
     )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are equal or share at least 0.8 of their five-word shingles."""
+    return near_duplicates.find_duplicates(_table(spark, folder, "documents"))
