@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language, mixing, near_duplicates, packing, quality, token_counts
+from salesmart.llm import decontamination, embedding_links, language, mixing, near_duplicates, packing, quality, token_counts
 from salesmart.llm.columns import held_out
 from salesmart.llm.vocabulary import Vocabulary
 
@@ -71,3 +71,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are equal or share at least 0.8 of their five-word shingles."""
     return near_duplicates.find_duplicates(_table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding to others with a cosine of at least 0.9, and the groups they form."""
+    return embedding_links.find_links(_table(spark, folder, "embeddings"))
