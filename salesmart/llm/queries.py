@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, embedding_links, language, mixing, near_duplicates, packing, quality, token_counts
+from salesmart.llm import decontamination, embedding_links, language, main_text, mixing, near_duplicates, packing, quality, token_counts
 from salesmart.llm.columns import held_out
 from salesmart.llm.vocabulary import Vocabulary
 
@@ -76,3 +76,8 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every embedding to others with a cosine of at least 0.9, and the groups they form."""
     return embedding_links.find_links(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_pages(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
