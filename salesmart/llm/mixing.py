@@ -130,8 +130,8 @@ def fit_rates(members: DataFrame, targets: np.ndarray | None = None, least: floa
     return members.withColumn("rate", _rate(F.col("domain_shares"), done, least))
 
 
-def draw(members: DataFrame, key: str = "doc_id", seed: int = 1) -> DataFrame:
+def draw(members: DataFrame, key: Column, seed: int = 1) -> DataFrame:
     """Each document as often as its rate says: the whole part always, the rest by a hash of its key."""
-    chance = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000)) / 1_000_000
+    chance = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000)) / 1_000_000
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).cast("int")
     return members.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy")

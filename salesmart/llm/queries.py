@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, embedding_links, language, main_text, mixing, near_duplicates, packing, quality, token_counts
+from salesmart.llm import decontamination, embedding_links, language, main_text, mixing, near_duplicates, packing, personal_data, quality, token_counts
 from salesmart.llm.columns import held_out
 from salesmart.llm.vocabulary import Vocabulary
+from salesmart.session import shared_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,9 +48,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that small language domains gain weight; (share of tokens) ^ 0.7 is the target."""
+    shared_dir(spark)
     documents = _table(spark, folder, "documents")
     model = mixing.train(documents.select("doc_id", "text", F.col("lang").alias("domain")))
-    found = mixing.memberships(documents.select("doc_id", "text"), model).drop("text")
+    found = mixing.memberships(documents.select("doc_id", "text"), model).drop("text").checkpoint()
     return mixing.fit_rates(found)
 
 
@@ -81,3 +83,15 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract_pages(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the patterns find, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    base = F.col("base")
+    return found.select(
+        "doc_id",
+        *[F.size(personal_data.of_kind(base, k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(personal_data.as_text(base), 256).alias("base_sha256"),
+        personal_data.as_text(personal_data.all_spans(base, F.col("learned"))).alias("spans"),
+    )
