@@ -10,11 +10,11 @@ plain Jaccard similarity of the two sets).
 
 Slots are grouped into bands, texts that agree on a band are candidates, and
 exact set similarity decides. Equal texts are one class from the start.
-Within a band, all texts are first compared with one central text; only texts
-that this leaves in different components are then paired with each other, if
-their slots agree often enough. So a group of thousands of near copies costs
-about as many comparisons as it has members, and no link between components
-is missed for it.
+Within a band, all texts are first compared with one central text. Only texts
+that this leaves in different components are then paired with each other, and
+a 512-slot outline of their shingles rules out most pairs that are far from
+the threshold. So a group of thousands of near copies costs about as many
+comparisons as it has members, and no link between components is missed for it.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ SHINGLE = 5
 BANDS, PER_BAND = 16, 5
 SLOTS = BANDS * PER_BAND
 ROWS = 4096
-#: Slots of 80 that must agree before two texts are compared exactly: 3.3 deviations under the mean at similarity 0.8.
-LEAST_AGREED = 52
-_SLOTS_PER_LONG = 7
+#: Texts of different components are compared exactly unless their outlines put them this far under the threshold (3.3 deviations).
+OUTLINE_ERROR = 0.09
+_OUTLINE = 512
 
 
 def _elements(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,8 +73,7 @@ def _sequence(found: Words, seed: int) -> np.ndarray:
 
 
 def _sign(text: pa.Array) -> list[pa.Array]:
-    content, bands, sketch, filled = [], [], [], []
-    packs = -(-SLOTS // _SLOTS_PER_LONG)
+    content, bands, filled = [], [], []
     for part in slices(text, rows=ROWS):
         found = words(part)
         rows = part.hi - part.lo
@@ -84,10 +83,6 @@ def _sign(text: pa.Array) -> list[pa.Array]:
         keys = np.full((rows, BANDS), np.arange(BANDS), np.uint64)
         for k in range(PER_BAND):
             keys = mix(keys * np.uint64(31) + slots[:, k::PER_BAND])
-        low = np.zeros((rows, packs * _SLOTS_PER_LONG), np.uint64)
-        low[:, :SLOTS] = slots & np.uint64(0xFF)
-        shifts = np.arange(0, 8 * _SLOTS_PER_LONG, 8, dtype=np.uint64)
-        sketch.append((low.reshape(rows, packs, -1) << shifts).sum(2, dtype=np.uint64).view(np.int64))
         bands.append(keys.view(np.int64))
         content.append(np.stack([_sequence(found, 0), _sequence(found, 1)], 1))
         filled.append(np.diff(found.bounds) > 0)
@@ -96,16 +91,23 @@ def _sign(text: pa.Array) -> list[pa.Array]:
         flat = np.concatenate([*parts, np.zeros((0, width), np.int64)])
         return pa.ListArray.from_arrays(pa.array(np.arange(0, flat.size + 1, width, dtype=np.int32)), pa.array(flat.ravel()))
 
-    return [lists(content, 2), lists(bands, BANDS), lists(sketch, packs), pa.array(np.concatenate([*filled, np.zeros(0, bool)]))]
+    return [lists(content, 2), lists(bands, BANDS), pa.array(np.concatenate([*filled, np.zeros(0, bool)]))]
 
 
 def _shingle_sets(text: pa.Array) -> list[pa.Array]:
-    out = []
+    """The sorted shingles of each text, and their outline: one bit of the first shingle in each of 512 slots, and which slots have one."""
+    sets, outlines = [], []
     for part in slices(text):
         hashes, bounds = shingles(words(part), SHINGLE)
         short = (hashes >> np.uint64(32)).astype(np.uint32)
-        out += [np.unique(short[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return [pa.array(out, pa.binary())]
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            found = np.unique(short[a:b])
+            first, slot = np.unique(found % _OUTLINE, return_index=True)
+            flags = np.zeros((2, _OUTLINE), bool)
+            flags[0, first], flags[1, first] = (found[slot] // _OUTLINE) & 1, True
+            sets.append(found.tobytes())
+            outlines.append(np.packbits(flags).view(np.int64))
+    return [pa.array(sets, pa.binary()), pa.array(outlines, pa.list_(pa.int64()))]
 
 
 def _similarities(left: pa.Array, right: pa.Array) -> list[pa.Array]:
@@ -118,13 +120,17 @@ def _similarities(left: pa.Array, right: pa.Array) -> list[pa.Array]:
     return [pa.array(out)]
 
 
-def _agreed(a: str, b: str) -> str:
-    """SQL for the number of slots in which two sketches hold the same element (its last byte)."""
-    ones = 0x7F7F7F7F7F7F7F
-    packs = -(-SLOTS // _SLOTS_PER_LONG)
-    equal = "bit_count(~((((({0}) & {1}L) + {1}L) | ({0})) | {1}L) & {2}L)"
-    counts = [equal.format(f"{a}[{k}] ^ {b}[{k}]", ones, 0x80808080808080) for k in range(packs)]
-    return f"{' + '.join(counts)} - {packs * _SLOTS_PER_LONG - SLOTS}"
+def _alike(a: str, b: str, threshold: float) -> str:
+    """SQL for whether two outlines allow a similarity of ``threshold``.
+
+    A slot that only one text fills is a difference, as is one with different
+    bits; as many differences again have equal bits by chance.
+    """
+    n = _OUTLINE // 64
+    alone = " + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(n, 2 * n))
+    unequal = " + ".join(f"bit_count(({a}[{k}] ^ {b}[{k}]) & {a}[{k + n}] & {b}[{k + n}])" for k in range(n))
+    filled = " + ".join(f"bit_count({a}[{k}] | {b}[{k}])" for k in range(n, 2 * n))
+    return f"{alone} + 2 * ({unequal}) <= {1 - threshold + OUTLINE_ERROR} * ({filled})"
 
 
 def find_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -138,13 +144,12 @@ def find_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared_dir(documents.sparkSession)
     source = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     signed = (
-        add_columns(source, [F.col("text")], "content array<long>, bands array<long>, sketch array<long>, filled boolean", _sign)
+        add_columns(source, [F.col("text")], "content array<long>, bands array<long>, filled boolean", _sign)
         .drop("text")
         .checkpoint(eager=True)
     )
     # one text for each sequence of words
-    firsts = signed.filter("filled").groupBy("content").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("s"))
-    firsts = firsts.select("content", "id", "s.bands", "s.sketch").checkpoint(eager=True)
+    firsts = signed.filter("filled").groupBy("content").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")).checkpoint(eager=True)
 
     entries = firsts.select("id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
@@ -157,8 +162,8 @@ def find_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
         .distinct()
     )
-    sets = add_columns(source.join(weight.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), [F.col("text")], "shingles binary", _shingle_sets)
-    sets = sets.select(F.col("doc_id").alias("id"), "shingles").checkpoint(eager=True)
+    sets = add_columns(source.join(weight.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), [F.col("text")], "shingles binary, outline array<long>", _shingle_sets)
+    sets = sets.select(F.col("doc_id").alias("id"), "shingles", "outline").checkpoint(eager=True)
 
     def linked(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -171,8 +176,8 @@ def find_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     placed = entries.join(parts, entries["id"] == parts["node"], "left").select("band", "id", F.coalesce("component_id", "id").alias("part"))
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("band")
-    placed = placed.join(split, "band").join(firsts.select("id", "sketch"), "id").checkpoint(eager=True)
-    condition = f"x.band = y.band and x.part < y.part and {_agreed('x.sketch', 'y.sketch')} >= {LEAST_AGREED}"
+    placed = placed.join(split, "band").join(sets.select("id", "outline"), "id").checkpoint(eager=True)
+    condition = f"x.band = y.band and x.part < y.part and {_alike('x.outline', 'y.outline', threshold)}"
     across = placed.alias("x").join(placed.alias("y"), F.expr(condition)).select(F.expr("least(x.id, y.id) a"), F.expr("greatest(x.id, y.id) b"))
     rest = linked(across.distinct().join(stars, ["a", "b"], "left_anti"))
 
