@@ -176,8 +176,10 @@ def find_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     placed = entries.join(parts, entries["id"] == parts["node"], "left").select("band", "id", F.coalesce("component_id", "id").alias("part"))
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("band")
-    placed = placed.join(split, "band").join(sets.select("id", "outline"), "id").checkpoint(eager=True)
-    condition = f"x.band = y.band and x.part < y.part and {_alike('x.outline', 'y.outline', threshold)}"
+    placed = placed.join(split, "band").join(sets.select("id", "outline"), "id").join(firsts.select("id", "bands"), "id")
+    placed = placed.withColumn("earlier", F.slice("bands", 1, F.array_position("bands", F.col("band")).cast("int") - 1)).drop("bands").checkpoint(eager=True)
+    # a pair that shares several bands is made in the first of them alone
+    condition = f"x.band = y.band and x.part < y.part and {_alike('x.outline', 'y.outline', threshold)} and not arrays_overlap(x.earlier, y.earlier)"
     across = placed.alias("x").join(placed.alias("y"), F.expr(condition)).select(F.expr("least(x.id, y.id) a"), F.expr("greatest(x.id, y.id) b"))
     rest = linked(across.distinct().join(stars, ["a", "b"], "left_anti"))
 
