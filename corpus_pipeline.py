@@ -42,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 def remove_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; a text that was nothing else goes."""
     found = decontamination.find_passages(_carried(documents), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    cut = decontamination.remove_passages(found).filter((F.size("hit_spans") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
+    cut = found.withColumn("text", decontamination.without_passages(F.col("text"), F.col("hit_cuts")))
+    cut = cut.filter((F.size("hit_spans") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
     if "n_chars" in documents.columns:
         sizes = F.when(F.size("hit_spans") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
         cut = cut.withColumn("row", F.col("row").withField("n_chars", sizes))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import add_columns
@@ -154,7 +154,7 @@ def _spans(hit: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
 
 
-def _search(windows: Windows, part: Texts, spans: list, items: list) -> tuple[np.ndarray, list, list]:
+def _search(windows: Windows, part: Texts, spans: list, cuts: list, items: list) -> tuple[np.ndarray, list, list, list]:
     found = words(part)
     window, first = occurrences(windows, found)
     marks = np.zeros(len(found.hashes) + 1, np.int64)
@@ -163,64 +163,64 @@ def _search(windows: Windows, part: Texts, spans: list, items: list) -> tuple[np
     hit = np.cumsum(marks[:-1]) > 0
     row = np.searchsorted(found.bounds, first, "right") - 1
     pairs = np.unique(np.stack([row, window], 1), axis=0)
-    out_spans, out_items = [x or [] for x in spans], [x or [] for x in items]
+    out_spans, out_cuts, out_items = [x or [] for x in spans], [x or [] for x in cuts], [x or [] for x in items]
     for i, own in zip(*np.unique(pairs[:, 0], return_index=True), strict=True):
         of_row = pairs[own : np.searchsorted(pairs[:, 0], i, "right"), 1]
         here = hit[found.bounds[i] : found.bounds[i + 1]]
         for a, b in zip(out_spans[i][::2], out_spans[i][1::2], strict=True):
             here[a:b] = True
         out_spans[i] = _spans(here)
+        at = np.concatenate([[0], np.cumsum((part.data[part.offsets[i] : part.offsets[i + 1]] & 0xC0) != 0x80)])
+        edges = np.empty_like(out_spans[i])
+        edges[::2] = found.starts[found.bounds[i] + out_spans[i][::2]]
+        edges[1::2] = found.ends[found.bounds[i] + out_spans[i][1::2] - 1]
+        out_cuts[i] = at[edges - part.offsets[i]]
         names = {windows.ids[k] for w in of_row for k in windows.items[windows.first[w] : windows.first[w + 1]]}
         out_items[i] = sorted({*out_items[i], *(n for n in names if n is not None)})
-    return np.diff(found.bounds), out_spans, out_items
+    return np.diff(found.bounds), out_spans, out_cuts, out_items
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, block_bytes: int = 16 << 20) -> DataFrame:
-    """``documents`` (with text) with n_words, hit_spans and hit_items.
+    """``documents`` (with text) with n_words, hit_spans, hit_cuts and hit_items.
 
     hit_spans are the merged spans of words in benchmark windows, as a flat
-    list of first words and the words after the last; hit_items the sorted
+    list of first words and the words after the last; hit_cuts the same spans
+    in code points; hit_items the sorted
     distinct ids, as text, of the items (item_id, text) that windows came
     from. An item without an id marks words but isn't listed; a null text has
     no words.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    empty = F.array().cast("array<int>"), F.array().cast("array<string>")
+    empty = F.array().cast("array<int>"), F.array().cast("array<int>"), F.array().cast("array<string>")
     out = documents
     for k in range(blocks):
         mine = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k
         rows = benchmark.filter(mine).select(F.col("item_id").cast("string"), "text").distinct().collect()
         shared = documents.sparkSession.sparkContext.broadcast(Windows([r[0] for r in rows], [r[1] for r in rows]))
 
-        def compute(text, spans, items, shared=shared):
-            counts, out_spans, out_items = [np.zeros(0, np.int64)], [], []
+        def compute(text, spans, cuts, items, shared=shared):
+            counts, found = [np.zeros(0, np.int64)], ([], [], [])
             for part in slices(text):
-                n, s, i = _search(shared.value, part, spans[part.lo : part.hi].to_pylist(), items[part.lo : part.hi].to_pylist())
+                n, *lists = _search(shared.value, part, *[x[part.lo : part.hi].to_pylist() for x in (spans, cuts, items)])
                 counts.append(n)
-                out_spans += s
-                out_items += i
-            return [pa.array(np.concatenate(counts)), pa.array(out_spans, pa.list_(pa.int32())), pa.array(out_items, pa.list_(pa.string()))]
+                for total, new in zip(found, lists, strict=True):
+                    total += new
+            kinds = pa.int32(), pa.int32(), pa.string()
+            return [pa.array(np.concatenate(counts)), *[pa.array(x, pa.list_(t)) for x, t in zip(found, kinds, strict=True)]]
 
-        before = (F.col("hit_spans"), F.col("hit_items")) if k else empty
-        out = add_columns(out, [F.col("text"), *before], "n_words long, hit_spans array<int>, hit_items array<string>", compute)
+        before = (F.col("hit_spans"), F.col("hit_cuts"), F.col("hit_items")) if k else empty
+        out = add_columns(out, [F.col("text"), *before], "n_words long, hit_spans array<int>, hit_cuts array<int>, hit_items array<string>", compute)
     return out
 
 
-def remove_passages(found: DataFrame) -> DataFrame:
-    """The result of find_passages with its hit spans cut out of text; other texts stay as they are."""
+def without_passages(text: Column, cuts: Column) -> Column:
+    """The text without the spans of hit_cuts."""
+    edges = F.concat(F.array(F.lit(0)), cuts, F.array(F.length(text)))
 
-    def compute(text, spans):
-        out = text.to_pylist()
-        for i, own in enumerate(spans.to_pylist()):
-            if own:
-                (part,) = slices(text[i : i + 1])
-                w, kept, at = words(part), [], 0
-                for a, b in zip(own[::2], own[1::2], strict=True):
-                    kept.append(part.data[at : w.starts[a]].tobytes())
-                    at = w.ends[b - 1]
-                out[i] = b"".join([*kept, part.data[at:].tobytes()]).decode()
-        return [pa.array(out, pa.string())]
+    def piece(i: Column) -> Column:
+        start = F.element_at(edges, 2 * i + 1)
+        return F.substring(text, start + 1, F.element_at(edges, 2 * i + 2) - start)
 
-    columns = found.columns
-    return add_columns(found, [F.col("text"), F.col("hit_spans")], "text string", compute).select(*[F.col(f"`{c}`") for c in columns])
+    pieces = F.transform(F.sequence(F.lit(0), (F.size(cuts) / 2).cast("int")), piece)
+    return F.when(F.size(cuts) > 0, F.array_join(pieces, "")).otherwise(text)

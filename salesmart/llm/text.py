@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _CHUNK = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -141,7 +141,3 @@ def word_counts(found: Words, buckets: int) -> np.ndarray:
     cells = found.rows() * buckets + (found.hashes % np.uint64(buckets)).astype(np.int64)
     return np.bincount(cells, minlength=n * buckets).reshape(n, buckets).astype(np.float32)
 
-
-def characters(texts: Texts, positions: np.ndarray) -> np.ndarray:
-    """Code points before each byte position of the slice."""
-    return np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])[positions]

@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from salesmart.llm.decontamination import FmIndex, find_passages, remove_passages
+from salesmart.llm.decontamination import FmIndex, find_passages, without_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -56,7 +57,7 @@ def _sample():
 
 def test_matches_brute_force_in_one_and_in_many_blocks(spark):
     texts, items = _sample()
-    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("hit_items", documents_clash())
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("hit_items", F.lit("an unrelated column"))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (1 << 20, 300):
         got = {r.doc_id: r for r in find_passages(documents, benchmark, block).collect()}
@@ -65,17 +66,12 @@ def test_matches_brute_force_in_one_and_in_many_blocks(spark):
             assert (got[i].n_words, sum(spans[1::2]) - sum(spans[::2]), got[i].hit_items) == _expected(text, items)
 
 
-def documents_clash():
-    from pyspark.sql import functions as F
-
-    return F.lit("an unrelated column of the same name")
-
-
 def test_removed_text_keeps_the_rest(spark):
     passage = " ".join(f"w{i}" for i in range(12))
     documents = spark.createDataFrame([(1, f"Été, before {passage.upper()}! after."), (2, "clean"), (3, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
-    got = {r.doc_id: r.text for r in remove_passages(find_passages(documents, benchmark)).collect()}
+    found = find_passages(documents, benchmark).withColumn("text", without_passages(F.col("text"), F.col("hit_cuts")))
+    got = {r.doc_id: r.text for r in found.collect()}
     assert got == {1: "Été, before ! after.", 2: "clean", 3: None}
 
 
