@@ -32,3 +32,14 @@ def add_columns(frame: DataFrame, inputs: list[Column], added: str, compute: Cal
 def held_out(key: Column) -> Column:
     """True for the fifth of all rows that no model learns from, by the CRC-32 of the key as text."""
     return F.crc32(key.cast("string")) % 5 == 0
+
+
+def hashed_sample(frame: DataFrame, key: str, rows: int, total: int | None = None) -> DataFrame:
+    """About ``rows`` rows, chosen by a hash of their key; all of them if there are no more.
+
+    Each task filters its own rows, so nothing is gathered to choose them.
+    """
+    total = frame.count() if total is None else total
+    if total <= rows:
+        return frame
+    return frame.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(rows / total * (1 << 30)))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columns import add_columns
+from salesmart.llm.columns import add_columns, hashed_sample
 from salesmart.operators.components import connected_components
 from salesmart.session import shared_dir
 
@@ -112,7 +112,7 @@ def find_links(embeddings: DataFrame, threshold: float = 0.9, sample: int = 20_0
     component_id is the smallest vec_id that links lead to. A vector that is
     null, empty or all zero, or has a null or non-finite component, links with
     nothing, nor do vectors of different length. The axes and tile ranges come
-    from ``sample`` vectors; they affect the speed alone.
+    from about ``sample`` vectors; they affect the speed alone.
     """
     shared_dir(embeddings.sparkSession)
     units = add_columns(embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")), [F.col("embedding")], "unit binary", _units)
@@ -121,7 +121,7 @@ def find_links(embeddings: DataFrame, threshold: float = 0.9, sample: int = 20_0
 
     total = known.count()
     by_width: dict[int, list[bytes]] = {}
-    for row in known.orderBy(F.xxhash64("id")).limit(sample).select("unit").collect():
+    for row in hashed_sample(known, "id", sample, total).select("unit").collect():
         by_width.setdefault(len(row.unit) // 8, []).append(bytes(row.unit))
     ranges = max(1, min(RANGES, -(-total // TILE)))
     salts = max(1, -(-total // (TILE * ranges)))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columns import add_columns
+from salesmart.llm.columns import add_columns, hashed_sample
 from salesmart.llm.text import slices, word_counts, words
 from salesmart.session import shared_dir
 
@@ -32,10 +32,9 @@ class DomainModel(NamedTuple):
 
 
 def train(labelled: DataFrame, rows: int = 4000) -> DomainModel:
-    """Learn from labelled texts (doc_id, text, domain), by their ``rows`` smallest hashed ids at most."""
+    """Learn from labelled texts (doc_id, text, domain), about ``rows`` of them chosen by hashed ids."""
     labelled = labelled.filter(F.col("text").isNotNull() & F.col("domain").isNotNull())
-    ids = [r.doc_id for r in labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).collect()]
-    sample = labelled.select("doc_id", "text", F.col("domain").cast("string").alias("domain")).filter(F.col("doc_id").isin(ids) if ids else F.lit(False))
+    sample = hashed_sample(labelled, "doc_id", rows).select("text", F.col("domain").cast("string").alias("domain"))
 
     def counts(batches):
         for batch in batches:
@@ -47,7 +46,7 @@ def train(labelled: DataFrame, rows: int = 4000) -> DomainModel:
                     at = np.flatnonzero(total)
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(total[at].astype(float))], names=["domain", "bucket", "n"])
 
-    found = sample.select("text", "domain").mapInArrow(counts, "domain string, bucket long, n double").groupBy("domain", "bucket").agg(F.sum("n").alias("n")).collect()
+    found = sample.mapInArrow(counts, "domain string, bucket long, n double").groupBy("domain", "bucket").agg(F.sum("n").alias("n")).collect()
     domains = sorted({r.domain for r in found})
     table = np.ones((BUCKETS, len(domains)))
     for r in found:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columns import add_columns, held_out
+from salesmart.llm.columns import add_columns, hashed_sample, held_out
 from salesmart.llm.text import Texts, slices, word_counts, words
 
 BUCKETS = 1024
@@ -93,11 +93,10 @@ def fit(x: np.ndarray, y: np.ndarray, rank: int = 8, steps: int = 600, seed: int
 def train(documents: DataFrame, labels: DataFrame, rows: int = 5000) -> QualityModel:
     """Learn from documents (doc_id, text) whose labels (doc_id, quality 0 or 1) are not held out.
 
-    The sample is bounded: the ``rows`` labelled documents with the smallest
-    hashed ids. Without any, the model scores every text 0.5.
+    The sample is bounded: about ``rows`` labelled documents, chosen by hashed ids. Without any, the model scores every text 0.5.
     """
     known = labels.filter(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
+    sample = hashed_sample(known, "doc_id", rows)
 
     def compute(text):
         found = [features(part) for part in slices(text, rows=ROWS)]
