@@ -45,6 +45,7 @@ def test_phrases_match_a_plain_parse():
     phrases = 0
     for lo in range(0, len(text), language.PIECE):
         piece, start = text[lo : lo + language.PIECE], 0
+        phrases += 1  # the one still open at the end
         for at in range(len(piece)):
             if piece[start : at + 1] not in reference + " ":
                 phrases, start = phrases + 1, at + (piece[at] not in reference)
