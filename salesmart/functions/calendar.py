@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 # Accepted sale-day text once spaces are trimmed: a date, optionally followed by a valid time of day.
-SALE_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+SALE_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def parse_sale_date(text: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import model
-from salesmart.plans import reports
+from salesmart.plans import performance, reports
 from salesmart.plans.star import Star
 from salesmart.sources.inputs import read_input, read_inputs
 
@@ -373,7 +373,7 @@ def _stream_setup(spark: SparkSession, folder: str, label: str):
     from salesmart.streaming.common import raw_stream
 
     root = new_run_dir(spark, label)
-    stream = raw_stream(spark, folder, file_name="raw_sale_rows.parquet")
+    stream = raw_stream(spark, folder, file_name="raw_sale_rows.parquet", max_files_per_trigger=64)
     return root, stream, build_dimensions(spark, read_inputs(spark, folder))
 
 
@@ -481,3 +481,32 @@ def rejects_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Baskets (a reference at one store on one day) per store and month."""
     return reports.basket_summary(load_star(spark, folder))
+
+
+def check_fact_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Loadable raw rows with a quantity, amount or reference that doesn't fit the fact table."""
+    from salesmart.operators.bounds import facts_out_of_bounds
+    from salesmart.plans.star import build_dimensions, classify
+
+    inputs = read_inputs(spark, folder)
+    return facts_out_of_bounds(classify(inputs.raw, build_dimensions(spark, inputs)))
+
+
+def store_type_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and margin of store types within each region."""
+    return performance.store_type_performance(load_star(spark, folder))
+
+
+def rep_tenure_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of each rep against the months since hiring."""
+    return performance.rep_tenure_sales(load_star(spark, folder))
+
+
+def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold in the 30 days before and after each price change."""
+    return performance.price_change_impact(load_star(spark, folder), read_inputs(spark, folder).product_master)
+
+
+def rep_quota_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months in which reps stayed below quota."""
+    return performance.rep_quota_streaks(load_star(spark, folder))

@@ -17,24 +17,6 @@ from salesmart import model
 from salesmart.functions.calendar import date_key, parse_sale_date
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """``raw`` spread over every core when its files arrive in fewer splits than that.
-
-    A large export written as one Parquet row group is read by a single task;
-    hashing each row's position in the scan spreads the rows evenly over all
-    cores (identical rows included) and, unlike a round-robin repartition,
-    needs no sort to give the same placement when a task is retried. Inputs
-    that already arrive in enough splits, as large exports do, are passed on
-    unchanged, with no shuffle.
-    """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw
-    return raw.repartition(cores, F.monotonically_increasing_id() % cores)
-
-
 def _blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
@@ -69,7 +51,7 @@ def with_clean_columns(raw: DataFrame) -> DataFrame:
     """
     # The day is parsed once into a column; later expressions refer to it, so
     # the optimizer keeps a single evaluation per row instead of inlining it.
-    parsed = spread(raw).withColumn("sale_day", parse_sale_date(F.col("sale_date")))
+    parsed = raw.withColumn("sale_day", parse_sale_date(F.col("sale_date")))
     day = F.col("sale_day")
     return parsed.withColumns(
         {

@@ -1,6 +1,6 @@
 """One-pass estimates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ and quantiles its Greenwald-Khanna
+Distinct counts use Spark's HyperLogLog sketches and quantiles its Greenwald-Khanna
 summaries, both merged across partitions inside the aggregation. Heavy
 hitters use weighted Misra-Gries summaries: every partition keeps at most
 ``k`` counters while it streams its rows, and the summaries are added up per
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(col: str, relative_sd: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count of non-null values (relative standard deviation ``relative_sd``)."""
-    return F.approx_count_distinct(col, relative_sd).cast("double")
+def approx_distinct(col: str, bits: int = 14) -> Column:
+    """HyperLogLog distinct count of non-null values over 2^``bits`` registers; small counts are exact."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, bits)), F.lit(0)).cast("double")
 
 
 def approx_quantiles(col: str, probabilities: list[float], accuracy: int = 10000) -> Column:

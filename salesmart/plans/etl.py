@@ -12,29 +12,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators import quality
+from salesmart.operators.bounds import facts_out_of_bounds
 from salesmart.operators.cleaning import audit_counts, clean_sales, rejects
-from salesmart.plans import dimensions as dims
-from salesmart.plans.star import classify, loaded_facts
+from salesmart.plans.star import build_dimensions, classify, loaded_facts
 from salesmart.sources import warehouse as wh
 from salesmart.sources.inputs import SalesInputs
 
 
-def build_dimensions(spark: SparkSession, inputs: SalesInputs) -> dict[str, DataFrame]:
-    """The four dimensions a load of ``inputs`` produces, planned lazily."""
-    return {
-        "dim_date": dims.build_dim_date(spark, inputs.holiday_dates),
-        "dim_store": dims.load_dim_store(inputs.store_master),
-        "dim_sales_rep": dims.load_dim_sales_rep(inputs.rep_master),
-        "dim_product": dims.current_products(inputs.product_master),
-    }
-
-
 def load_dimensions(spark: SparkSession, inputs: SalesInputs, root: str) -> dict[str, DataFrame]:
     """Writes the calendar (only into an empty table) and the store, rep and product dimensions.
 
@@ -101,19 +90,20 @@ def run_etl(
 
     Steps: calendar (only if empty), dimensions, classification of every raw
     row, validation, rejects appended with their reason, facts appended with
-    new distinct sale_ids. In strict mode any reject or failed integrity check
-    raises before rejects or facts are written. The classified rows are kept
-    between the two writes, and the audit is gathered with observed metrics
-    while the writes run, so the raw rows are not read again to count them.
+    new distinct sale_ids. In strict mode any reject, failed integrity check
+    or value that doesn't fit the fact table raises before anything is
+    written. The audit is gathered with observed metrics while the writes run.
     """
-    stored = load_dimensions(spark, inputs, root)
-    # Classified once, kept for both writes; a lost block is recomputed from the raw files.
-    classified = classify(inputs.raw, stored).persist(StorageLevel.MEMORY_AND_DISK)
     if strict:
         validate_star(spark, inputs, strict=True)
-        counts = audit_counts(classified).first().asDict()
+        planned = classify(inputs.raw, build_dimensions(spark, inputs))
+        counts = audit_counts(planned).first().asDict()
         if counts["fact_rows"] != counts["raw_rows"]:
             raise quality.ValidationError(f"{counts['raw_rows'] - counts['fact_rows']} raw rows would be rejected")
+        if not facts_out_of_bounds(planned).isEmpty():
+            raise quality.ValidationError("some quantities, amounts or references don't fit the fact table")
+    stored = load_dimensions(spark, inputs, root)
+    classified = classify(inputs.raw, stored)  # a narrow pass, run again for the second write
 
     reject_obs = Observation("rejects")
     rejects(classified).observe(reject_obs, *_reason_counts("")).write.mode("append").parquet(
@@ -126,7 +116,6 @@ def run_etl(
         wh.next_sale_id(spark, root),
         observation=(fact_obs, [F.count(F.lit(1)).alias("fact_rows")]),
     )
-    classified.unpersist()
     per_reason = {r: int(reject_obs.get.get(r, 0)) for r in model.REJECT_REASONS}
     facts = int(fact_obs.get.get("fact_rows", 0))
     raw = facts + sum(per_reason.values())

@@ -1,4 +1,8 @@
-"""Fact rows: pricing clean sale rows and deriving the stored money measures."""
+"""Fact rows: pricing clean sale rows and deriving the stored money measures.
+
+An amount beyond its column is stored as null; ``operators.bounds.facts_out_of_bounds``
+lists such rows.
+"""
 
 from __future__ import annotations
 
@@ -13,19 +17,19 @@ from salesmart import model
 
 def gross_revenue(q: Column, price: Column) -> Column:
     """quantity x unit price."""
-    return (q * price).cast("decimal(14,2)")
+    return (q * price).try_cast("decimal(14,2)")
 
 
 def net_revenue(q: Column, price: Column, discount_pct: Column) -> Column:
     """Gross revenue less the percentage discount, rounded to cents on each row (exact decimals)."""
-    return F.round(q * price * (F.lit(Decimal(100)) - discount_pct) * F.lit(Decimal("0.01")), 2).cast(
+    return F.round(q * price * (F.lit(Decimal(100)) - discount_pct) * F.lit(Decimal("0.01")), 2).try_cast(
         "decimal(14,2)"
     )
 
 
 def gross_profit(q: Column, price: Column, cost: Column) -> Column:
     """quantity x (unit price - unit cost); the discount is ignored, so profit can exceed net revenue."""
-    return (q * (price - cost)).cast("decimal(14,2)")
+    return (q * (price - cost)).try_cast("decimal(14,2)")
 
 
 def surrogate_keys(start: Column | int = 0) -> Column:

@@ -3,9 +3,9 @@
 Reports are defined over the loaded facts, so a report job reads the star
 that ``run_etl`` wrote instead of repeating the load. Loads live under the
 session's shared folder, one per fingerprint of the input files (paths, sizes
-and modification times) and of the load code. A load counts only once its
+and modification times) and of the version of the load. A load counts only once its
 audit is written, which is its last step; an interrupted load is never
-reused, and any change to an input file or to the load code gives a new
+reused, and any change to an input file or to that version gives a new
 fingerprint and a new load.
 """
 
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -27,34 +26,13 @@ from salesmart.sources.inputs import read_inputs, table_path
 AUDIT = "_load_audit"
 
 
-def _load_code_digest() -> bytes:
-    """Digest of the modules that decide what a load writes, so a changed load never reuses old tables."""
-    import salesmart
-
-    base = Path(salesmart.__file__).parent
-    digest = hashlib.sha256()
-    for rel in _LOAD_MODULES:
-        digest.update((base / rel).read_bytes())
-    return digest.digest()
-
-
-_LOAD_MODULES = [
-    "model.py",
-    "functions/calendar.py",
-    "functions/money.py",
-    "operators/cleaning.py",
-    "plans/dimensions.py",
-    "plans/facts.py",
-    "plans/star.py",
-    "plans/etl.py",
-    "plans/loaded.py",
-    "sources/warehouse.py",
-]
+#: Raised whenever a change to the library makes a load write other rows.
+LOAD_VERSION = 2
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
-    """Digest of the load code and of every input file's path, size and modification time."""
-    digest = hashlib.sha256(_load_code_digest())
+    """Digest of the load's version and of every input file's path, size and modification time."""
+    digest = hashlib.sha256(str(LOAD_VERSION).encode())
     for name in model.INPUT_SCHEMAS:
         path, fs = _hadoop_fs(spark, table_path(folder, name))
         files = fs.listFiles(path, True)

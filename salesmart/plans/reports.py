@@ -747,10 +747,11 @@ def key_insights(star: Star) -> DataFrame:
             _resum("profit").alias("profit"),
         )
         .withColumn("margin", safe_percent(F.col("profit"), F.col("rev")))
+        .withColumn("exact_margin", F.col("profit") / F.when(F.col("rev") != 0, F.col("rev")))
     )
 
-    def best(df: DataFrame, name: str, value: str, insight: str, *tiebreak: str) -> DataFrame:
-        pick = df.orderBy(F.col(value).desc_nulls_last(), *tiebreak).limit(1)
+    def best(df: DataFrame, name: str, value: str, insight: str, *tiebreak: str, rank: str | None = None) -> DataFrame:
+        pick = df.orderBy(F.col(rank or value).desc_nulls_last(), *tiebreak).limit(1)
         # An ungrouped aggregate yields exactly one row, null when there is no group.
         return pick.agg(
             F.first(F.col(name)).alias("subject"), F.first(F.col(value)).cast(model.MONEY_SUM).alias("value")
@@ -765,7 +766,7 @@ def key_insights(star: Star) -> DataFrame:
     return (
         region_row.unionByName(best(cats, "category", "rev", "top_category_by_revenue", "category"))
         .unionByName(best(cats, "category", "units", "top_category_by_units", "category"))
-        .unionByName(best(cats, "category", "margin", "top_category_by_margin", "category"))
+        .unionByName(best(cats, "category", "margin", "top_category_by_margin", "category", rank="exact_margin"))
         .unionByName(best(reps, "rep_name", "rev", "top_rep_by_sales", "rep_name", "rep_id"))
     )
 

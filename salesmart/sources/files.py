@@ -27,8 +27,8 @@ def read_landed_raw_sales(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes a CSV folder with one header row per file; text is written exactly as held."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    """Writes a small result as a CSV folder of one file with one header row; text is written exactly as held."""
+    df.repartition(1).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

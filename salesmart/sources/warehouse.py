@@ -211,7 +211,7 @@ def append_facts(
         rows.withColumn("sale_id", surrogate_keys(first_sale_id))
         .observe(ids, F.max("sale_id").alias("top"))
         .select(*model.FACT_COLUMNS, "sale_month")
-        .sortWithinPartitions("date_id", "store_id")
+        .sortWithinPartitions("sale_month", "date_id", "store_id")
         .write.mode("append")
         .partitionBy("sale_month")
         .parquet(table_dir(root, table))

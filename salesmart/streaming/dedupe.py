@@ -78,7 +78,9 @@ def stream_dedupe_raw_rows(
         horizon = per_batch.agg(F.max("exported_at")).first()[0]
         touched = walked.select(*model.LINE_COLUMNS, F.coalesce("w.last", "prev_last").alias("last_passed"))
         untouched = state.alias("s").join(lines.alias("l"), _line_match("s", "l"), "left_anti")
-        kept = touched.unionByName(untouched).filter(F.col("last_passed") >= F.lit(horizon) - memory)
+        kept = touched.unionByName(untouched)
+        if horizon is not None:  # an epoch of empty files moves no time on
+            kept = kept.filter(F.col("last_passed") >= F.lit(horizon) - memory)
         commits.write(kept, "dedupe_state", epoch, attempt)
         walked.unpersist()
         per_batch.unpersist()
