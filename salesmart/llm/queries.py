@@ -36,7 +36,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed 4,096."""
-    return token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary("piece_bpe_32k.model"))
+    counts = token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary("piece_bpe_32k.model"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
