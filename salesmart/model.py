@@ -158,10 +158,10 @@ ALL_CATEGORIES = "[ ALL CATEGORIES ]"
 ALL_SUBCATEGORIES = "[ ALL SUBCATEGORIES ]"
 
 # Quota status labels, best first, and the share of quota each needs.
-QUOTA_EXCEEDED = "\U0001f3c6 Exceeded"
+QUOTA_EXCEEDED = "🏆 Exceeded"
 QUOTA_MET = "✅ Met Quota"
 QUOTA_NEAR = "⚠️  Near Quota"
-QUOTA_BELOW = "\U0001f534 Below Quota"
+QUOTA_BELOW = "🔴 Below Quota"
 QUOTA_EXCEEDED_SHARE = Decimal("1.1")
 QUOTA_NEAR_SHARE = Decimal("0.9")
 

@@ -17,6 +17,10 @@ JOB_CONF = {
 }
 
 
+#: Folders made for local sessions that name none, by application.
+_local_folders: dict[str, str] = {}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "salesmart") -> SparkSession:
     """A local session for trying the library on one machine."""
     builder = (
@@ -41,14 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
     visible to every executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or _local_folders.get(sc.applicationId) or sc.getCheckpointDir()
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="salesmart-")
+    folder = _local_folders[sc.applicationId] = tempfile.mkdtemp(prefix="salesmart-")
     sc.setCheckpointDir(folder)
     return folder
 
