@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Let Python workers find this package where the session's own process found it.
+
+    That is enough where all machines see the same path; elsewhere the package
+    has to be installed or passed with --py-files.
+    """
+    known = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    home = str(Path(__file__).resolve().parents[2])
+    if home not in known:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, known), home])
+
+
 def add_columns(frame: DataFrame, inputs: list[Column], added: str, compute: Callable[..., list[pa.Array]]) -> DataFrame:
     """``frame`` with the columns of the DDL string ``added``, computed by Arrow batches from ``inputs``.
 
     As with ``withColumns``, an existing column of an added name is replaced.
     """
+    let_workers_import(frame.sparkSession)
     fields = T.StructType.fromDDL(added)
     names = {f.name.lower() for f in fields}
     kept = [f for f in frame.schema if f.name.lower() not in names]

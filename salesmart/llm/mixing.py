@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.columns import add_columns, hashed_sample
+from salesmart.llm.columns import add_columns, hashed_sample, let_workers_import
 from salesmart.llm.text import slices, word_counts, words
 from salesmart.session import shared_dir
 
@@ -33,6 +33,7 @@ class DomainModel(NamedTuple):
 
 def train(labelled: DataFrame, rows: int = 4000) -> DomainModel:
     """Learn from labelled texts (doc_id, text, domain), about ``rows`` of them chosen by hashed ids."""
+    let_workers_import(labelled.sparkSession)
     labelled = labelled.filter(F.col("text").isNotNull() & F.col("domain").isNotNull())
     sample = hashed_sample(labelled, "doc_id", rows).select("text", F.col("domain").cast("string").alias("domain"))
 

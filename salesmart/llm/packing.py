@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import let_workers_import
 from salesmart.llm.text import slices
 from salesmart.llm.vocabulary import Vocabulary, encoder
 
@@ -106,6 +107,7 @@ def pack(documents: DataFrame, vocabulary: Vocabulary, width: int = 2048, group_
     start again at 0. Texts that are null or empty have no tokens and so no
     segment; a null doc_id stays null.
     """
+    let_workers_import(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
