@@ -49,9 +49,6 @@ def is_weekend(d: Column) -> Column:
     return F.weekday(d) >= 5
 
 
-def month_start(year: Column, month: Column) -> Column:
-    return F.make_date(year, month, F.lit(1))
-
 
 def month_index(year: Column, month: Column) -> Column:
     """Months since year 0, so consecutive months differ by one."""

@@ -68,7 +68,3 @@ def money_sum(col: str | Column) -> Column:
     """Sum of a 2-place money column, kept as decimal(24,2)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.sum(c).cast(model.MONEY_SUM)
-
-
-def zero_money() -> Column:
-    return _dec("0.00").cast(model.MONEY_SUM)

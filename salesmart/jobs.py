@@ -367,6 +367,16 @@ def resume_etl_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.batch_report(spark, root)
 
 
+def load_with_new_master_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the nightly batches, each with the products, prices, stores and reps known that night."""
+    from salesmart.plans import incremental
+    from salesmart.session import new_run_dir
+
+    root = new_run_dir(spark, "nightly")
+    incremental.load_batches(spark, read_inputs(spark, folder), root, as_known=True)
+    return incremental.loaded_facts(spark, root)
+
+
 def _stream_setup(spark: SparkSession, folder: str, label: str):
     from salesmart.plans.etl import build_dimensions
     from salesmart.session import new_run_dir
@@ -510,3 +520,8 @@ def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 def rep_quota_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of months in which reps stayed below quota."""
     return performance.rep_quota_streaks(load_star(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that customers buy together, for shelf placement and bundles."""
+    return performance.products_bought_together(load_star(spark, folder))

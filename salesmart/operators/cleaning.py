@@ -106,17 +106,57 @@ def classify_raw_rows(
     loadable rows can be priced without a second join. ``store_ids``,
     ``rep_ids`` and ``date_ids`` hold the known keys, each once, in their first column.
     """
-    rows = with_clean_columns(raw).withColumnRenamed("reason", "clean_reason")
     prices = current_products.select(
         "product_id",
         F.col("unit_price").alias("cur_price"),
         F.col("unit_cost").alias("cur_cost"),
         F.lit(True).alias("_known_product"),
     )
-    rows = rows.join(prices, "product_id", "left")
+    rows = _cleaned(raw).join(prices, "product_id", "left")
     rows = _flag_present(rows, store_ids, "store_id", "_known_store")
     rows = _flag_present(rows, rep_ids, "rep_id", "_known_rep")
+    return _with_first_reason(_flag_present(rows, date_ids, "date_id", "_known_date"))
+
+
+def classify_when_exported(
+    raw: DataFrame, versions: DataFrame, stores: DataFrame, reps: DataFrame, date_ids: DataFrame
+) -> DataFrame:
+    """Like ``classify_raw_rows``, with only the master data known when each row was exported.
+
+    ``versions`` is the dated product history: the version valid at
+    ``exported_at`` gives the price, and a product without one is unknown. A
+    store or rep is known from its ``opened_date`` or ``hire_date`` on, or
+    always when that is null.
+    """
+    in_force = versions.select(
+        F.col("product_id").alias("_version_of"),
+        "valid_from",
+        "valid_to",
+        F.col("unit_price").alias("cur_price"),
+        F.col("unit_cost").alias("cur_cost"),
+        F.lit(True).alias("_known_product"),
+    )
+    # The ranges of a product don't overlap, so a row meets at most one version.
+    exported = F.col("exported_at")
+    valid = (exported >= F.col("valid_from")) & (F.col("valid_to").isNull() | (exported < F.col("valid_to")))
+    rows = _cleaned(raw).join(in_force, (F.col("product_id") == F.col("_version_of")) & valid, "left")
+    rows = _flag_since(rows, stores, "store_id", "opened_date", "_known_store")
+    rows = _flag_since(rows, reps, "rep_id", "hire_date", "_known_rep")
     rows = _flag_present(rows, date_ids, "date_id", "_known_date")
+    return _with_first_reason(rows.drop("_version_of", "valid_from", "valid_to"))
+
+
+def _cleaned(raw: DataFrame) -> DataFrame:
+    return with_clean_columns(raw).withColumnRenamed("reason", "clean_reason")
+
+
+def _flag_since(df: DataFrame, master: DataFrame, key: str, since: str, flag: str) -> DataFrame:
+    known = master.groupBy(key).agg(F.min(F.coalesce(since, F.lit("0001-01-01").cast("date"))).alias("_since"))
+    marked = df.join(known, key, "left")
+    return marked.withColumn(flag, F.when(F.col("_since") <= F.to_date("exported_at"), True)).drop("_since")
+
+
+def _with_first_reason(rows: DataFrame) -> DataFrame:
     reason = F.coalesce(
         F.col("clean_reason"),
         F.when(F.col("_known_product").isNull(), "unknown_product")

@@ -41,10 +41,6 @@ def previous_period(value: str, keys: list[str], order: list[str]) -> Column:
     return F.lag(value).over(series_window(keys, order))
 
 
-def next_period(value: str, keys: list[str], order: list[str]) -> Column:
-    """The next row's value in the series; null on the last row."""
-    return F.lead(value).over(series_window(keys, order))
-
 
 def moving_average(value: str, keys: list[str], order: list[str], n: int = 3, scale: int = 2) -> Column:
     """Mean of this row and up to n - 1 rows before it, exactly rounded."""

@@ -106,9 +106,7 @@ def run_etl(
     classified = classify(inputs.raw, stored)  # a narrow pass, run again for the second write
 
     reject_obs = Observation("rejects")
-    rejects(classified).observe(reject_obs, *_reason_counts("")).write.mode("append").parquet(
-        wh.table_dir(root, "rejects")
-    )
+    wh.append_rows(rejects(classified).observe(reject_obs, *_reason_counts("")), root, "rejects")
     fact_obs = Observation("facts")
     wh.append_facts(
         loaded_facts(classified, created_at=created_at),
@@ -125,3 +123,16 @@ def run_etl(
     audit.update({r: per_reason[r] for r in model.REJECT_REASONS[4:]})
     audit["fact_rows"] = facts
     return LoadResult(audit, root)
+
+
+def reload_month(spark: SparkSession, inputs: SalesInputs, root: str, year: int, month: int) -> None:
+    """Replaces one month of the fact table by facts built afresh from the raw export.
+
+    Repairs a faulty or repeated load: whatever the month held, it then holds
+    what one load of the whole export gives for it. Other months keep their
+    facts, and readers see the old month until the new one is complete.
+    """
+    first = year * 10000 + month * 100
+    classified = classify(inputs.raw, load_dimensions(spark, inputs, root))
+    facts = loaded_facts(classified.filter(F.col("date_id").between(first + 1, first + 31)))
+    wh.append_facts(facts, root, wh.next_sale_id(spark, root), replaces=year * 100 + month)

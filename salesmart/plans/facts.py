@@ -183,7 +183,3 @@ def facts_priced_as_of_sale(
 def with_sale_month(facts: DataFrame) -> DataFrame:
     """Adds the yyyymm partition column of the fact table."""
     return facts.withColumn("sale_month", (F.col("date_id") / 100).cast("int"))
-
-
-def rank_window(*keys: str) -> Window:
-    return Window.partitionBy(*keys)

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.plans.star import Star, star_from_warehouse
 from salesmart.session import shared_dir
-from salesmart.sources.warehouse import _hadoop_fs
 from salesmart.sources.inputs import read_inputs, table_path
+from salesmart.sources.warehouse import _hadoop_fs, read_loads
 
 AUDIT = "_load_audit"
 
 
 #: Raised whenever a change to the library makes a load write other rows.
-LOAD_VERSION = 2
+LOAD_VERSION = 3
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -82,6 +82,4 @@ def loaded_audit(spark: SparkSession, folder: str):
 
 def loaded_rejects(spark: SparkSession, folder: str):
     """The raw rows the load of ``folder``'s inputs rejected, with their reasons."""
-    from salesmart.sources.warehouse import table_dir
-
-    return spark.read.schema(model.REJECT_SCHEMA).parquet(table_dir(loaded_root(spark, folder), "rejects"))
+    return read_loads(spark, loaded_root(spark, folder), "rejects")

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
-from salesmart.operators.cleaning import classify_raw_rows
+from salesmart.operators.cleaning import classify_raw_rows, classify_when_exported
 from salesmart.plans import dimensions as dims
-from salesmart.plans.facts import fact_columns
+from salesmart.plans.facts import fact_columns, with_sale_month
 from salesmart.sources.inputs import SalesInputs
 
 
 @dataclass(frozen=True)
 class Star:
-    """Calendar, store, rep and product dimensions around the line-item facts."""
+    """Calendar, store, rep and product dimensions around the line-item facts.
+
+    The facts also carry ``sale_month`` (yyyymm): a filter on it skips the other months' files.
+    """
 
     dim_date: DataFrame
     dim_store: DataFrame
@@ -51,6 +54,17 @@ def classify(raw: DataFrame, dimensions: dict[str, DataFrame], product_master: D
     )
 
 
+def classify_as_known(raw: DataFrame, dimensions: dict[str, DataFrame], product_master: DataFrame) -> DataFrame:
+    """Classifies raw rows by the master data known at their export (see ``classify_when_exported``)."""
+    return classify_when_exported(
+        raw,
+        dims.product_version_history(product_master),
+        dimensions["dim_store"],
+        dimensions["dim_sales_rep"],
+        dimensions["dim_date"].select("date_id"),
+    )
+
+
 def loaded_facts(
     classified: DataFrame, first_sale_id: int = 0, created_at: dt.datetime | None = None
 ) -> DataFrame:
@@ -65,12 +79,13 @@ def star_from_raw(spark: SparkSession, inputs: SalesInputs, created_at: dt.datet
     the raw columns a report does not need.
     """
     d = build_dimensions(spark, inputs)
-    facts = loaded_facts(classify(inputs.raw, d), created_at=created_at)
+    facts = with_sale_month(loaded_facts(classify(inputs.raw, d), created_at=created_at))
     return Star(d["dim_date"], d["dim_store"], d["dim_sales_rep"], d["dim_product"], facts)
 
 
 def star_from_warehouse(spark: SparkSession, root: str) -> Star:
     """Reads the five star tables of a warehouse folder."""
-    from salesmart.sources.warehouse import read_table
+    from salesmart.sources.warehouse import read_loads, read_table
 
-    return Star(*(read_table(spark, root, name) for name in model.STAR_SCHEMAS))
+    dimensions = [read_table(spark, root, name) for name in model.STAR_SCHEMAS if name != "fact_sales"]
+    return Star(*dimensions, read_loads(spark, root, "fact_sales"))

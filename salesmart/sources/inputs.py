@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart import model
 
@@ -23,18 +25,39 @@ def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(model.RAW_SALES_SCHEMA).parquet(path)
 
 
+#: What a column missing from an export file holds on each of the file's rows.
+RAW_SALES_DEFAULTS = {"quantity": 1.0, "discount_pct": 0.0}
+
+
 def read_raw_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads raw point-of-sale CSV files with a header row and the declared schema.
+    """Reads raw point-of-sale CSV files, each with a header row, with the declared columns and types.
 
-    Empty fields are read as nulls; "NaN" in a numeric column is read as NaN.
+    Columns go by the header of their own file, in any order. A column that a
+    file lacks takes its default (``RAW_SALES_DEFAULTS``, else null); a null in
+    a column that is present stays null. Unquoted empty fields and ``\\N`` are
+    null, ``""`` is empty text, and "NaN" in a numeric column is NaN. A value
+    that doesn't fit its column's type is an error.
     """
-    return (
-        spark.read.schema(model.RAW_SALES_SCHEMA)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    names = model.RAW_SALES_SCHEMA.fieldNames()
+    cells = [f"cell{i}" for i in range(len(names))]
+    lines = (
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
+        .options(nullValue="\\N", emptyValue="", escape='"')
         .csv(path)
+        .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"))
     )
+    # batch_id is a number in every other line.
+    is_header = F.array_contains("cells", "batch_id") & F.forall("cells", lambda c: c.isNull() | c.isin(names))
+    headers = lines.filter(is_header).groupBy("file").agg(F.first("cells").alias("header"))
+    # One row per file: no longer than the list of files that Spark keeps for the scan.
+    rows = lines.filter(~F.coalesce(is_header, F.lit(False))).join(F.broadcast(headers), "file")
+
+    def column(field: T.StructField) -> Column:
+        at = F.array_position("header", field.name).cast("int")
+        default = F.lit(RAW_SALES_DEFAULTS.get(field.name)).cast(field.dataType)
+        return F.when(at > 0, F.get("cells", at - 1).cast(field.dataType)).otherwise(default).alias(field.name)
+
+    return rows.select(*[column(f) for f in model.RAW_SALES_SCHEMA.fields])
 
 
 @dataclass(frozen=True)

@@ -1,18 +1,19 @@
-"""Warehouse tables stored as Parquet folders under one root, written append-only.
+"""Warehouse tables stored as Parquet folders under one root, never deleting a file.
 
 Layout under ``<root>``:
 
-* ``dim_date`` - the calendar; rows are only ever appended (insert semantics).
+* ``dim_date``, ``fact_sales`` and ``rejects`` grow: each load writes a folder
+  of its own (``load=<id>``), which readers see once Spark has marked it
+  complete. A load can replace one sale month of the earlier loads
+  (``load=<id>-replaces-202411``) or all of them (``load=<id>-replaces-all``);
+  readers then skip the replaced rows.
 * ``dim_store``, ``dim_sales_rep``, ``dim_product`` and other replaceable
   tables - one immutable snapshot folder per load (``snapshot=<id>``); readers
-  take the newest snapshot, so a reload replaces the table without deleting
-  the previous one.
-* ``fact_sales`` - appended, partitioned by ``sale_month`` (yyyymm) so that
-  date-bounded reports prune whole months, sorted by date and store inside
-  each file so that row-group statistics prune further.
-* ``rejects`` - appended raw rows with the reason they were not loaded.
-
-Nothing here deletes or overwrites files.
+  take the newest complete one.
+
+Facts are partitioned by ``sale_month`` (yyyymm), so that date-bounded reports
+prune whole months, and sorted by date and store inside each file, so that
+row-group statistics prune further.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 from salesmart import model
 
 SNAPSHOT = "snapshot"
-APPEND_ONLY = {"dim_date", "fact_sales", "rejects"}
+LOAD = "load"
+EVERYTHING = "all"
+GROWING = {"dim_date": model.DIM_DATE_SCHEMA, "fact_sales": model.FACT_SALES_SCHEMA, "rejects": model.REJECT_SCHEMA}
 
 
 def table_dir(root: str, name: str) -> str:
@@ -40,18 +42,18 @@ def new_snapshot_id() -> str:
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        if schema is None:
-            df.schema
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    folder, fs = _hadoop_fs(spark, path)
+    if not fs.exists(folder):
+        return None
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
 def write_snapshot(df: DataFrame, root: str, name: str) -> str:
@@ -61,12 +63,6 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> str:
     return sid
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest complete snapshot of a table, found by listing (no Spark job)."""
     pattern, fs = _hadoop_fs(spark, f"{table_dir(root, name)}/{SNAPSHOT}=*/_SUCCESS")
@@ -85,39 +81,54 @@ def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
+def read_loads(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A growing table: the rows of its complete loads that no later load replaced.
+
+    Facts also carry their partition column ``sale_month``. The loads are found
+    by listing their folders, without a Spark job.
+    """
+    schema = GROWING[name]
+    if name == "fact_sales":
+        schema = T.StructType([*schema.fields, T.StructField("sale_month", T.IntegerType())])
+    pattern, fs = _hadoop_fs(spark, f"{table_dir(root, name)}/{LOAD}=*/_SUCCESS")
+    folders = sorted(st.getPath().getParent().toString() for st in fs.globStatus(pattern) or [])
+    resets = [k for k, f in enumerate(folders) if f.endswith(f"-replaces-{EVERYTHING}")]
+    folders = folders[resets[-1] :] if resets else folders
+    if not folders:
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
+    rows = spark.read.schema(full).option("basePath", table_dir(root, name)).parquet(*folders)
+    for folder in folders:
+        load, _, month = folder.rsplit(f"{LOAD}=", 1)[1].partition("-replaces-")
+        if month.isdigit():
+            rows = rows.filter((F.col("sale_month") != int(month)) | (F.col(LOAD) >= load))
+    return rows.select(*schema.fieldNames())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A star table with its declared columns; a table never written reads as empty."""
     schema = model.STAR_SCHEMAS[name]
-    if name in APPEND_ONLY:
-        df = try_read(spark, table_dir(root, name))
-        df = None if df is None else df.select(*schema.fieldNames())
-    else:
-        df = read_snapshot(spark, root, name, schema)
+    if name in GROWING:
+        return read_loads(spark, root, name).select(*schema.fieldNames())
+    df = read_snapshot(spark, root, name, schema)
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def is_empty(spark: SparkSession, root: str, name: str) -> bool:
-    df = try_read(spark, table_dir(root, name))
-    return df is None or df.isEmpty()
-
+def append_rows(df: DataFrame, root: str, name: str, replaces: int | str | None = None) -> None:
+    """Adds a load to a growing table; with ``replaces`` it takes the place of a sale month or of ``EVERYTHING``."""
+    folder = f"{table_dir(root, name)}/{LOAD}={new_snapshot_id()}" + (f"-replaces-{replaces}" if replaces else "")
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy("sale_month") if name == "fact_sales" else writer).parquet(folder)
 
-def append_rows(df: DataFrame, root: str, name: str) -> None:
-    df.write.mode("append").parquet(table_dir(root, name))
 
+def reset_star_tables(spark: SparkSession, root: str) -> None:
+    """Replaces the five star tables by empty ones with the same columns; earlier files stay, unread."""
+    from salesmart.plans.facts import with_sale_month
 
-def create_star_tables(spark: SparkSession, root: str) -> None:
-    """Creates the five star tables empty and typed, so readers find their schemas.
-
-    Replaceable tables get an empty snapshot, which hides any earlier one.
-    """
     for name, schema in model.STAR_SCHEMAS.items():
         empty = spark.createDataFrame([], schema)
-        if name == "fact_sales":
-            empty.withColumn("sale_month", F.lit(None).cast("int")).write.mode("append").partitionBy(
-                "sale_month"
-            ).parquet(table_dir(root, name))
-        elif name in APPEND_ONLY:
-            append_rows(empty, root, name)
+        if name in GROWING:
+            append_rows(with_sale_month(empty) if name == "fact_sales" else empty, root, name, replaces=EVERYTHING)
         else:
             write_snapshot(empty, root, name)
 
@@ -127,7 +138,7 @@ def load_if_empty(spark: SparkSession, df: DataFrame, root: str, name: str) -> b
 
     A partly filled table is left as it is (``insert_if_absent`` completes one).
     """
-    if not is_empty(spark, root, name):
+    if not read_loads(spark, root, name).isEmpty():
         return False
     append_rows(df, root, name)
     return True
@@ -139,11 +150,8 @@ def insert_if_absent(spark: SparkSession, df: DataFrame, root: str, name: str, k
     Returns the number of rows inserted. The new rows are materialised once
     with a reliable checkpoint so that the count and the write see the same rows.
     """
-    existing = try_read(spark, table_dir(root, name))
-    new = df.dropDuplicates(keys)
-    if existing is not None:
-        new = new.join(existing.select(*keys), keys, "left_anti")
-    new = new.checkpoint(eager=True)
+    existing = read_loads(spark, root, name).select(*keys)
+    new = df.dropDuplicates(keys).join(existing, keys, "left_anti").checkpoint(eager=True)
     n = new.count()
     if n:
         append_rows(new, root, name)
@@ -178,10 +186,7 @@ def next_sale_id(spark: SparkSession, root: str) -> int:
         top = marks.agg(F.max("next_sale_id")).first()[0]
         if top is not None:
             return int(top)
-    facts = try_read(spark, table_dir(root, "fact_sales"))
-    if facts is None:
-        return 0
-    top = facts.agg(F.max("sale_id")).first()[0]
+    top = read_loads(spark, root, "fact_sales").agg(F.max("sale_id")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
@@ -189,8 +194,8 @@ def append_facts(
     facts: DataFrame,
     root: str,
     first_sale_id: int = 0,
-    table: str = "fact_sales",
     observation: tuple | None = None,
+    replaces: int | None = None,
 ) -> None:
     """Appends facts partitioned by sale month, sorted by date and store.
 
@@ -199,6 +204,7 @@ def append_facts(
     writing tasks, so a retried task reproduces ids unique to its partition.
     ``observation`` is an (Observation, metric columns) pair gathered in the
     writing tasks, so each row is counted once even when a stage is retried.
+    With ``replaces`` (yyyymm) the facts take the place of that sale month.
     """
     from salesmart.plans.facts import surrogate_keys, with_sale_month
 
@@ -207,17 +213,15 @@ def append_facts(
         obs, metrics = observation
         rows = rows.observe(obs, *metrics)
     ids = Observation("sale_ids")
-    (
+    numbered = (
         rows.withColumn("sale_id", surrogate_keys(first_sale_id))
         .observe(ids, F.max("sale_id").alias("top"))
         .select(*model.FACT_COLUMNS, "sale_month")
         .sortWithinPartitions("sale_month", "date_id", "store_id")
-        .write.mode("append")
-        .partitionBy("sale_month")
-        .parquet(table_dir(root, table))
     )
+    append_rows(numbered, root, "fact_sales", replaces)
     top = ids.get.get("top")
-    if table == "fact_sales" and top is not None:
+    if top is not None:
         spark = facts.sparkSession
         spark.createDataFrame([(int(top) + 1,)], _SALE_IDS_SCHEMA).coalesce(1).write.mode("append").parquet(
             table_dir(root, SALE_IDS)

@@ -59,3 +59,17 @@ def test_csv_export_round_trip_keeps_spaces_and_nulls(spark):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     with open(next(os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv"))) as fh:
         assert fh.readline().strip() == ",".join(df.columns)
+
+
+def test_csv_columns_go_by_each_files_own_header(spark):
+    folder = landing.new_folder("csv")
+    older = [c for c in reversed(HEADER) if c not in ("quantity", "discount_pct")]
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow(older)
+        w.writerow([dict(zip(HEADER, LINES[0]))[c] for c in older])
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as fh:
+        fh.write(",".join(HEADER) + "\n" + '200,2023-05-03T02:00:00,"",2,5,4,\\N,\\N,"quantity"\n')
+    old, new = read_raw_sales_csv(spark, folder).orderBy("batch_id").collect()
+    assert (old.quantity, old.discount_pct, old.rep_id, old.sale_date) == (1.0, 0.0, 3, " 2023-01-01  ")
+    assert (new.quantity, new.discount_pct, new.sale_date, new.ref_number) == (None, None, "", "quantity")
