@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart import model
 from salesmart.streaming.common import EpochCommits, exactly_once, run_to_end
 
-_STATE = T.StructType(
-    [f for f in model.RAW_SALES_SCHEMA.fields if f.name in model.LINE_COLUMNS]
-    + [T.StructField("last_passed", T.TimestampNTZType())]
-)
-
 
 def _line_match(left: str, right: str):
     """Null-safe equality of the seven line columns of two aliased DataFrames."""
@@ -32,25 +26,26 @@ def stream_dedupe_raw_rows(
     Each epoch: copies inside one export batch are reduced to one (a grouped
     aggregation, so a line copied very often costs no more than one row);
     every line's batches in this epoch, a list bounded by the epoch's export
-    batches, are walked in batch order from the line's last pass recorded in
-    the state table; the passes are appended and the state is rewritten,
-    forgetting lines whose last pass is older than the memory.
+    batches, are walked in batch order from the line's last pass. The memory is
+    the output itself: the rows that passed in earlier epochs within
+    ``memory_hours`` of this one, so an epoch appends its passes and rewrites nothing.
     """
     commits = EpochCommits(spark, root)
     memory = F.expr(f"INTERVAL {memory_hours} HOURS")
 
     def body(batch: DataFrame, epoch: int, attempt: str) -> dict:
-        prev = commits.latest_before(epoch)
         per_batch = (
             batch.groupBy(*model.LINE_COLUMNS, "batch_id").agg(F.min("exported_at").alias("exported_at")).persist()
         )
         lines = per_batch.groupBy(*model.LINE_COLUMNS).agg(
             F.array_sort(F.collect_list(F.struct("batch_id", "exported_at"))).alias("arrivals")
         )
-        if prev is None:
-            state = spark.createDataFrame([], _STATE)
-        else:
-            state = commits.read_epoch("dedupe_state", _STATE, prev["epoch"], prev["attempt"])
+        earliest = per_batch.agg(F.min("exported_at")).first()[0]
+        # An older pass can't hold back any arrival of this epoch.
+        remembered = commits.read("passed_rows", model.RAW_SALES_SCHEMA).filter(
+            F.col("exported_at") >= F.lit(earliest and earliest.isoformat()).cast("timestamp_ntz") - memory
+        )
+        state = remembered.groupBy(*model.LINE_COLUMNS).agg(F.max("exported_at").alias("last_passed"))
         joined = lines.alias("ln").join(state.alias("st"), _line_match("ln", "st"), "left")
         no_passes = F.array().cast("array<struct<batch_id:bigint,exported_at:timestamp_ntz>>")
         start = F.struct(F.col("st.last_passed").alias("last"), no_passes.alias("passed"))
@@ -63,10 +58,8 @@ def stream_dedupe_raw_rows(
             ).otherwise(acc)
 
         walked = joined.select(
-            *[F.col(f"ln.{c}").alias(c) for c in model.LINE_COLUMNS],
-            F.col("st.last_passed").alias("prev_last"),
-            F.aggregate("arrivals", start, step).alias("w"),
-        ).persist()
+            *[F.col(f"ln.{c}").alias(c) for c in model.LINE_COLUMNS], F.aggregate("arrivals", start, step).alias("w")
+        )
         passed = walked.select(
             *model.LINE_COLUMNS, F.explode("w.passed").alias("p")
         ).select(
@@ -75,14 +68,6 @@ def stream_dedupe_raw_rows(
             *model.LINE_COLUMNS,
         )
         commits.write(passed, "passed_rows", epoch, attempt)
-        horizon = per_batch.agg(F.max("exported_at")).first()[0]
-        touched = walked.select(*model.LINE_COLUMNS, F.coalesce("w.last", "prev_last").alias("last_passed"))
-        untouched = state.alias("s").join(lines.alias("l"), _line_match("s", "l"), "left_anti")
-        kept = touched.unionByName(untouched)
-        if horizon is not None:  # an epoch of empty files moves no time on
-            kept = kept.filter(F.col("last_passed") >= F.lit(horizon) - memory)
-        commits.write(kept, "dedupe_state", epoch, attempt)
-        walked.unpersist()
         per_batch.unpersist()
         return {}
 
