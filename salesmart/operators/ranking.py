@@ -58,6 +58,43 @@ def dense_rank_within(value: str, keys: list[str]) -> Column:
     return F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.col(value).desc_nulls_last())).cast("int")
 
 
+def with_ranks(
+    rows: DataFrame, value: str, rank: str, keys: list[str] | None = None, running: str | None = None, tiebreak: str | None = None
+) -> DataFrame:
+    """Adds the rank by ``value`` within ``keys`` (as ``rank_within``) for any number of rows.
+
+    Rows are spread over ranges of the value, so that no task holds them all.
+    Each range is ranked by itself and moved on by the rows of the ranges
+    before it; equal values share a range. ``running`` names a column for the
+    running total, in which ``tiebreak`` orders equal values. The ranges are
+    kept in a reliable checkpoint, since a second run could cut them elsewhere.
+    """
+    from salesmart.session import shared_dir
+
+    shared_dir(rows.sparkSession)
+    keys = keys or []
+    falling = F.col(value).desc_nulls_last()
+    placed = rows.repartitionByRange(*keys, falling).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    ranges = placed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select(
+        *keys,
+        "_range",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.sum("_sum").over(earlier).alias("_sum_before"),
+    )
+    here = Window.partitionBy(*keys, "_range")
+    ranked = placed.join(before, [*keys, "_range"]).withColumn(
+        rank, (F.rank().over(here.orderBy(falling)) + F.col("_rows_before")).cast("int")
+    )
+    if running is not None:
+        in_order = here.orderBy(falling, tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = F.sum(value).over(in_order)
+        total = F.coalesce(so_far + F.col("_sum_before"), so_far, F.col("_sum_before"))
+        ranked = ranked.withColumn(running, total.cast(model.MONEY_SUM))
+    return ranked.drop("_range", "_rows_before", "_sum_before")
+
+
 def top_and_bottom_by_dense_rank(perf: DataFrame, value: str, n: int = 10) -> tuple[DataFrame, DataFrame]:
     """Rows whose dense rank by ``value`` (descending, null last) is at most n, and above count - n.
 

@@ -205,7 +205,8 @@ def rep_quota_attainment(star: Star) -> DataFrame:
         _resum("net").alias("actual_sales")
     )
     actual, quota = F.col("actual_sales"), F.col("monthly_quota")
-    return monthly.select(
+    ranked = ranking.with_ranks(monthly, "actual_sales", "rank_this_month", ["fiscal_year", "month_number"])
+    return ranked.select(
         "rep_id",
         "rep_name",
         "store_name",
@@ -215,7 +216,7 @@ def rep_quota_attainment(star: Star) -> DataFrame:
         actual,
         (actual - quota).cast(model.MONEY_SUM).alias("variance"),
         safe_percent(actual, quota, 1).alias("quota_attainment_pct"),
-        ranking.rank_within("actual_sales", ["fiscal_year", "month_number"]).alias("rank_this_month"),
+        "rank_this_month",
         quota_status(actual, quota).alias("quota_status"),
     ).orderBy("fiscal_year", "month_number", "rank_this_month")
 
@@ -358,15 +359,17 @@ def store_ranking(star: Star) -> DataFrame:
         .agg(money_sum("net_revenue").alias("total_revenue"), _units().alias("total_units"))
         .join(star.dim_store.select("store_id", "store_name", "region"), "store_id", "inner")
     )
-    return stores.select(
+    ranked = ranking.with_ranks(stores, "total_revenue", "revenue_rank", running="running_total", tiebreak="store_id")
+    everything = ranked.agg(F.sum("total_revenue")).scalar()
+    return ranked.select(
         "store_id",
         "store_name",
         "region",
         "total_revenue",
         "total_units",
-        ranking.global_rank("total_revenue").alias("revenue_rank"),
-        ranking.share_of_total("total_revenue").alias("revenue_share_pct"),
-        ranking.running_total("total_revenue", F.col("store_id").asc()).alias("running_total"),
+        "revenue_rank",
+        safe_percent(F.col("total_revenue"), everything).alias("revenue_share_pct"),
+        "running_total",
     ).orderBy(F.col("total_revenue").desc_nulls_last(), "store_id")
 
 
@@ -492,14 +495,8 @@ def rep_sales_ranking(star: Star) -> DataFrame:
             "inner",
         )
     )
-    return reps.select(
-        "rep_id",
-        "rep_name",
-        "home_store_id",
-        "total_sales",
-        "units_sold",
-        "active_months",
-        ranking.global_rank("total_sales").alias("sales_rank"),
+    return ranking.with_ranks(reps, "total_sales", "sales_rank").select(
+        "rep_id", "rep_name", "home_store_id", "total_sales", "units_sold", "active_months", "sales_rank"
     )
 
 
