@@ -2,7 +2,7 @@
 
 The folder holds ``raw_sale_rows``, ``store_master``, ``rep_master``,
 ``product_master``, ``product_targets`` and ``holiday_dates`` as
-``<name>.parquet``. Report jobs read the warehouse loaded from those inputs
+``<name>.parquet`` (the export also as CSV files in ``raw_sale_rows.csv``). Report jobs read the warehouse loaded from those inputs
 (see ``salesmart.plans.loaded``: loaded once per set of input files, then
 reused). Jobs whose purpose is a step of the load itself (cleaning, rejects,
 dimensions, the load, checks) run that step from the raw inputs; jobs that

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.plans.star import Star, star_from_warehouse
 from salesmart.session import shared_dir
-from salesmart.sources.inputs import read_inputs, table_path
-from salesmart.sources.warehouse import _hadoop_fs, read_loads
+from salesmart.sources.inputs import input_path, read_inputs
+from salesmart.sources.warehouse import hadoop_path, read_loads
 
 AUDIT = "_load_audit"
 
@@ -34,7 +34,7 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
     """Digest of the load's version and of every input file's path, size and modification time."""
     digest = hashlib.sha256(str(LOAD_VERSION).encode())
     for name in model.INPUT_SCHEMAS:
-        path, fs = _hadoop_fs(spark, table_path(folder, name))
+        path, fs = hadoop_path(spark, input_path(spark, folder, name))
         files = fs.listFiles(path, True)
         entries = []
         while files.hasNext():
@@ -45,7 +45,7 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
 
 
 def _completed_load(spark: SparkSession, base: str) -> str | None:
-    path, fs = _hadoop_fs(spark, f"{base}/*/{AUDIT}/_SUCCESS")
+    path, fs = hadoop_path(spark, f"{base}/*/{AUDIT}/_SUCCESS")
     found = fs.globStatus(path)
     if not found:
         return None

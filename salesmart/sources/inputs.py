@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import model
+from salesmart.sources.warehouse import hadoop_path
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def input_path(spark: SparkSession, folder: str, name: str) -> str:
+    """``<name>.parquet`` in the folder, or ``<name>.csv`` where only that exists."""
+    base = f"{folder.rstrip('/')}/{name}"
+    parquet, fs = hadoop_path(spark, f"{base}.parquet")
+    csv, _ = hadoop_path(spark, f"{base}.csv")
+    return f"{base}.csv" if not fs.exists(parquet) and fs.exists(csv) else f"{base}.parquet"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads one input table of ``folder`` with its declared schema (no inference)."""
-    return spark.read.schema(model.INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
+    """Reads one input table of ``folder`` with its declared schema; only the raw export may be CSV."""
+    path = input_path(spark, folder, name)
+    if name == "raw_sale_rows" and path.endswith(".csv"):
+        return read_raw_sales_csv(spark, path)
+    return spark.read.schema(model.INPUT_SCHEMAS[name]).parquet(path)
 
 
 def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +81,7 @@ class SalesInputs:
 
 
 def read_inputs(spark: SparkSession, folder: str) -> SalesInputs:
-    """Reads the six input tables ``<name>.parquet`` of one folder."""
+    """Reads the six input tables of one folder."""
     return SalesInputs(
         raw=read_input(spark, folder, "raw_sale_rows"),
         store_master=read_input(spark, folder, "store_master"),

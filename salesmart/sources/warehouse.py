@@ -42,7 +42,8 @@ def new_snapshot_id() -> str:
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -50,7 +51,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
-    folder, fs = _hadoop_fs(spark, path)
+    folder, fs = hadoop_path(spark, path)
     if not fs.exists(folder):
         return None
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
@@ -65,7 +66,7 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> str:
 
 def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest complete snapshot of a table, found by listing (no Spark job)."""
-    pattern, fs = _hadoop_fs(spark, f"{table_dir(root, name)}/{SNAPSHOT}=*/_SUCCESS")
+    pattern, fs = hadoop_path(spark, f"{table_dir(root, name)}/{SNAPSHOT}=*/_SUCCESS")
     found = fs.globStatus(pattern)
     if not found:
         return None
@@ -90,7 +91,7 @@ def read_loads(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = GROWING[name]
     if name == "fact_sales":
         schema = T.StructType([*schema.fields, T.StructField("sale_month", T.IntegerType())])
-    pattern, fs = _hadoop_fs(spark, f"{table_dir(root, name)}/{LOAD}=*/_SUCCESS")
+    pattern, fs = hadoop_path(spark, f"{table_dir(root, name)}/{LOAD}=*/_SUCCESS")
     folders = sorted(st.getPath().getParent().toString() for st in fs.globStatus(pattern) or [])
     resets = [k for k, f in enumerate(folders) if f.endswith(f"-replaces-{EVERYTHING}")]
     folders = folders[resets[-1] :] if resets else folders

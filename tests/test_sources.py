@@ -73,3 +73,19 @@ def test_csv_columns_go_by_each_files_own_header(spark):
     old, new = read_raw_sales_csv(spark, folder).orderBy("batch_id").collect()
     assert (old.quantity, old.discount_pct, old.rep_id, old.sale_date) == (1.0, 0.0, 3, " 2023-01-01  ")
     assert (new.quantity, new.discount_pct, new.sale_date, new.ref_number) == (None, None, "", "quantity")
+
+
+def test_jobs_read_a_csv_export(spark, small):
+    """The whole load gives the same from Parquet and from CSV files."""
+    from salesmart import jobs
+
+    folder = landing.new_folder("inputs")
+    for name in model.INPUT_SCHEMAS:
+        if name != "raw_sale_rows":
+            os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    raw = spark.read.parquet(os.path.join(small, "raw_sale_rows.parquet"))
+    exact = {"header": "true", "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    raw.repartition(3).write.options(**exact).csv(os.path.join(folder, "raw_sale_rows.csv"))
+    back = jobs.read_raw_sales(spark, folder)
+    assert back.exceptAll(raw).isEmpty() and raw.exceptAll(back).isEmpty()
+    assert jobs.etl_audit(spark, folder).collect() == jobs.etl_audit(spark, small).collect()
