@@ -1,12 +1,12 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
-Every run of five words is an element whose weight grows with its count in
-the text. An element's arrivals are a Poisson process with that weight as its
-rate, seeded by the element itself; each arrival falls into one of ``SLOTS``
-slots, which keep their earliest one. A process stops as soon as its next
-arrival is later than what all slots hold. Two texts share a slot's element
-with their probability Jaccard similarity (for elements of equal weight, the
-plain Jaccard similarity of the two sets).
+Every distinct run of five words is an element. An element's arrivals are a
+Poisson process with its weight as the rate, seeded by the element itself;
+each arrival falls into one of ``SLOTS`` slots, which keep their earliest one.
+A process stops as soon as its next arrival is later than what all slots hold.
+Two texts share a slot's element with their probability Jaccard similarity.
+All elements weigh the same here, however often a text repeats them, so that
+this is the plain similarity of the two sets, by which pairs are judged.
 
 Slots are grouped into bands, texts that agree on a band are candidates, and
 exact set similarity decides. Equal texts are one class from the start.
@@ -38,12 +38,12 @@ OUTLINE_ERROR = 0.09
 _OUTLINE = 512
 
 
-def _elements(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct elements of each row with their counts."""
+def _elements(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct elements of each row."""
     key = mix(hashes + row.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
     order = np.argsort(key)
     first = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0])[: len(key)])
-    return hashes[order[first]], row[order[first]], np.diff(np.append(first, len(key)))
+    return hashes[order[first]], row[order[first]]
 
 
 def signatures(hashes: np.ndarray, row: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
@@ -78,8 +78,8 @@ def _sign(text: pa.Array) -> list[pa.Array]:
         found = words(part)
         rows = part.hi - part.lo
         hashes, bounds = shingles(found, SHINGLE)
-        hashes, row, count = _elements(hashes, np.repeat(np.arange(rows), np.diff(bounds)))
-        slots = signatures(hashes, row, 1 + np.log(count), rows)
+        hashes, row = _elements(hashes, np.repeat(np.arange(rows), np.diff(bounds)))
+        slots = signatures(hashes, row, np.ones(len(hashes)), rows)
         keys = np.full((rows, BANDS), np.arange(BANDS), np.uint64)
         for k in range(PER_BAND):
             keys = mix(keys * np.uint64(31) + slots[:, k::PER_BAND])

@@ -54,6 +54,19 @@ def test_groups_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
 
 
+def test_near_copies_that_repeat_lines(spark):
+    """Made-up pages: of each pair, one has another ending and the other repeats its first line 50 times."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(60):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        texts += [" ".join(base[:360] + [f"x{w}" for w in base[360:]]), " ".join(base[:40] * 50 + base[40:])]
+    sets = [_shingles(t) for t in texts]
+    assert all(0.8 <= len(a & b) / len(a | b) < 0.85 for a, b in zip(sets[::2], sets[1::2], strict=True))
+    got = find_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     hits = []
