@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.columns import add_columns
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'<>]|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -49,7 +49,13 @@ DROPPED_NAMES = {
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget",
 }
 KEPT_NAMES = {"article", "content", "entry", "main", "post", "story"}
-FIRM_DROP, DROP, PLAIN, KEEP = -7.0, -6.0, 0.0, 4.0
+#: Words that a class adds to say which part of such an element it is.
+LAYOUT_NAMES = {
+    "area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "form", "inner", "item", "items", "link", "links", "list",
+    "outer", "panel", "row", "section", "slot", "text", "title", "unit", "wrap", "wrapper",
+}
+#: DOUBT is for parts of an article with a name that only partly speaks against them: text stays, lists of links go.
+FIRM_DROP, DROP, PLAIN, DOUBT, KEEP = -7.0, -6.0, 0.0, 2.0, 4.0
 
 
 class _Element:
@@ -61,16 +67,26 @@ class _Element:
         self.link = name == "a" or bool(parent and name in INLINE and parent.link)
 
 
+def _tells_all(attribute: str, value: str) -> bool:
+    """Whether a whole name is one of DROPPED_NAMES, not just a word of it; ids are often made from headings, such as related-work."""
+    if attribute.lower() == "id":
+        words = _WORD.findall(value.lower())
+        return len(words) == 1 and words[0] in DROPPED_NAMES
+    parts = [set(_WORD.findall(part)) for part in value.lower().split()]
+    return any(words & DROPPED_NAMES and words <= DROPPED_NAMES | LAYOUT_NAMES for words in parts)
+
+
 def _region(name: str, attributes: str, parent: _Element) -> float:
     """What the element says about its text; dropped parts stay dropped, but an article may stand in a misnamed one."""
     if parent.region == FIRM_DROP or name in DROPPED_ELEMENTS or (attributes and _HIDDEN.search(attributes)):
         return FIRM_DROP
-    if name == "header" and parent.region != KEEP:
+    if name == "header" and parent.region <= PLAIN:
         return FIRM_DROP
     if attributes and name not in ("html", "body"):
-        names = {w for value in _NAMES.findall(attributes) for w in _WORD.findall(value.lower())}
+        given = [(attribute, value.strip("\"'")) for attribute, value in _NAMES.findall(attributes)]
+        names = {w for _, value in given for w in _WORD.findall(value.lower())}
         if names & DROPPED_NAMES:
-            return DROP
+            return DOUBT if parent.region > PLAIN and not any(_tells_all(*x) for x in given) else DROP
         if names & KEPT_NAMES and parent.region != DROP:
             return KEEP
     return KEEP if name in KEPT_ELEMENTS else parent.region

@@ -26,6 +26,17 @@ def test_article_without_its_surroundings():
     assert extract(NEWS) == "Ferry & tide The old ferry left at noon. It was late. Why? One boat Two boats See the timetable for more."
 
 
+def test_sections_named_after_their_headings():
+    """Made-up article whose section ids contain words that also name menus, comments and the like."""
+    ids = ["search-algorithms", "related-work", "social-impact", "cookie-recipe"]
+    sections = "".join(f'<section id="{x}"><header><h2>Part {x}</h2></header><p>All about {x} in one line.</p><ul><li>One</li><li>Two</li></ul></section>' for x in ids)
+    around = """<div class="share-buttons">Tell your friends about it.</div><div class="comment-list"><p>I read this twice, thank you.</p></div>
+<div id="related-posts"><ul><li><a href="/a">Another long story about bread</a></li><li><a href="/b">And one about boats</a></li></ul></div>"""
+    expected = " ".join(f"Part {x} All about {x} in one line. One Two" for x in ids)
+    for holder in ("article", "main"):
+        assert extract(f"<body><{holder}>{sections}{around}</{holder}></body>") == expected
+
+
 def test_page_without_telling_elements():
     assert extract(PLAIN) == "A first long paragraph about the weather on the coast. Short one A second long paragraph, which says much the same again."
 
