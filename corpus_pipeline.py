@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language, mixing, near_duplicates, packing
+from salesmart.llm import decontamination, language, mixing, near_duplicates, packing, token_counts
 from salesmart.llm.queries import vocabulary
 from salesmart.session import new_run_dir
 
+#: The tokenizer file that texts are packed with, and domains measured by.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
 
 def _carried(documents: DataFrame) -> DataFrame:
     """text, and all other columns in a struct, where no added column can clash with them."""
@@ -56,13 +59,15 @@ def mix_domains(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     if labelled.filter("text is not null and domain is not null").isEmpty():
         return documents
     found = mixing.memberships(_carried(documents), mixing.train(labelled))
-    used = mixing.draw(mixing.fit_rates(found, least=1.0), F.col("row.doc_id"))
+    # only the fit needs the tokens; the rates follow from the shares
+    rate = mixing.fitted_rate(token_counts.count_tokens(found.drop("row"), vocabulary(VOCABULARY)), least=1.0, size="n_tokens")
+    used = mixing.draw(found.withColumn("rate", rate), F.col("row.doc_id"))
     return _restored(used, documents.columns)
 
 
 def pack_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Rows of 2,048 token ids."""
-    return packing.pack(documents, vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return packing.pack(documents, vocabulary(VOCABULARY))
 
 
 STAGES = [

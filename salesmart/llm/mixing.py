@@ -103,15 +103,19 @@ def _rate(shares: Column, steps: list[np.ndarray], least: float) -> Column:
     return F.aggregate(moves, rate, lambda r, g: F.greatest(F.lit(float(least)), r - move(g)))
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray | None = None, least: float = 0.0, steps: int = 40, tolerance: float = 1e-3) -> DataFrame:
-    """``members`` (with domain_shares and n_words) with rate: expected uses of each document.
-
-    ``targets`` are the wanted shares of the domains, scaled so that no domain
+def fitted_rate(
+    members: DataFrame, targets: np.ndarray | None = None, least: float = 0.0, steps: int = 40, tolerance: float = 1e-3, size: str = "n_words"
+) -> Column:
+    """Expected uses of a document, from its domain_shares, fitted to all ``members`` (with domain_shares and ``size``).
+
+    ``size`` names the column that domains are measured by: n_tokens of
+    token_counts for shares of tokens, which differ from shares of words where
+    languages do. ``targets`` are the wanted shares of the domains, scaled so that no domain
     needs a mean rate under ``least``; by default those of smoothed_targets.
     """
     shared_dir(members.sparkSession)
     # documents with equal shares get equal rates, so each profile is fitted once
-    profiles = members.groupBy("domain_shares").agg(F.sum("n_words").cast("double").alias("tokens")).checkpoint(eager=True)
+    profiles = members.groupBy("domain_shares").agg(F.sum(size).cast("double").alias("tokens")).checkpoint(eager=True)
     width = profiles.select(F.max(F.size("domain_shares"))).first()[0] or 0
 
     def totals(done: list[np.ndarray]) -> np.ndarray:
@@ -127,7 +131,12 @@ def fit_rates(members: DataFrame, targets: np.ndarray | None = None, least: floa
         while len(done) < steps and np.abs(now - wanted).max() > tolerance * size:
             done.append((now - wanted) / present)
             now = totals(done)
-    return members.withColumn("rate", _rate(F.col("domain_shares"), done, least))
+    return _rate(F.col("domain_shares"), done, least)
+
+
+def fit_rates(members: DataFrame, *args, **options) -> DataFrame:
+    """``members`` with rate, the expected uses of each document; further arguments as for fitted_rate."""
+    return members.withColumn("rate", fitted_rate(members, *args, **options))
 
 
 def draw(members: DataFrame, key: Column, seed: int = 1) -> DataFrame:

@@ -52,8 +52,8 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     documents = _table(spark, folder, "documents")
     model = mixing.train(documents.select("doc_id", "text", F.col("lang").alias("domain")))
-    found = mixing.memberships(documents.select("doc_id", "text"), model).drop("text").checkpoint()
-    return mixing.fit_rates(found)
+    found = token_counts.count_tokens(mixing.memberships(documents.select("doc_id", "text"), model), vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return mixing.fit_rates(found.drop("text", "n_bytes", "over_limit").checkpoint(), size="n_tokens")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,10 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
+from salesmart.llm.mixing import smoothed_targets
 from salesmart.llm.packing import unpack
+from salesmart.llm.queries import document_rates, vocabulary
+from salesmart.llm.token_counts import count_tokens
 
 PASSAGE = " ".join(f"question{i}" for i in range(14))
 
@@ -38,6 +41,21 @@ def test_stages(spark, tmp_path):
     assert set(unpack(packed).toPandas().doc_id) == set(kept[3].doc_id)
 
 
+def test_rates_follow_tokens_not_words(spark, tmp_path):
+    """Made-up texts; whole sentences of the second language have no space and count as one word."""
+    rng = np.random.default_rng(4)
+    pools = {"aa": ["river", "stone", "green", "letter", "window"], "zz": ["今天天气很好我们去公园散步。", "他昨天买了一本新书给妹妹。", "这家饭店的菜又便宜又好吃。"]}
+    rows = [(i, " ".join(rng.choice(pools[lang], 60)), lang) for i, lang in enumerate(["aa"] * 40 + ["zz"] * 10)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = count_tokens(documents, vocabulary(corpus_pipeline.VOCABULARY)).select("doc_id", "n_tokens").toPandas().set_index("doc_id").n_tokens
+    rated = document_rates(spark, str(tmp_path)).toPandas().set_index("doc_id")
+    shares = np.stack(rated.domain_shares)
+    tokens = counts.loc[rated.index].to_numpy()
+    totals = (rated.rate.to_numpy() * tokens) @ shares
+    assert np.allclose(totals / totals.sum(), smoothed_targets(tokens @ shares), atol=0.002)
+
+
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
