@@ -40,25 +40,34 @@ RAW_SALES_DEFAULTS = {"quantity": 1.0, "discount_pct": 0.0}
 def read_raw_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads raw point-of-sale CSV files, each with a header row, with the declared columns and types.
 
-    Columns go by the header of their own file, in any order. A column that a
+    Columns go by the header of their own file, in any order; case and outer
+    spaces of the names don't matter, and unknown columns are ignored. The
+    header is the row that names batch_id; a file without one is an error. A column that a
     file lacks takes its default (``RAW_SALES_DEFAULTS``, else null); a null in
     a column that is present stays null. Unquoted empty fields and ``\\N`` are
     null, ``""`` is empty text, and "NaN" in a numeric column is NaN. A value
     that doesn't fit its column's type is an error.
     """
     names = model.RAW_SALES_SCHEMA.fieldNames()
-    cells = [f"cell{i}" for i in range(len(names))]
+    # No header has more cells than it has commas and one; unknown columns may stand before known ones.
+    widest = spark.read.text(path).filter(F.col("value").rlike("(?i)batch_id")).select(F.max(F.size(F.split("value", ",")))).first()[0]
+    cells = [f"cell{i}" for i in range(max(len(names), widest or 0))]
     lines = (
         spark.read.schema(", ".join(f"{c} string" for c in cells))
         .options(nullValue="\\N", emptyValue="", escape='"')
         .csv(path)
         .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"))
     )
-    # batch_id is a number in every other line.
-    is_header = F.array_contains("cells", "batch_id") & F.forall("cells", lambda c: c.isNull() | c.isin(names))
-    headers = lines.filter(is_header).groupBy("file").agg(F.first("cells").alias("header"))
+    plain = F.transform("cells", lambda c: F.lower(F.regexp_replace(F.coalesce(c, F.lit("")), r"^[\s\uFEFF]+|[\s\uFEFF]+$", "")))
+    known = F.size(F.array_intersect("header", F.array(*map(F.lit, names))))
+    # A text cell of a sale could say batch_id too, but no sale names as many columns as the header.
+    headers = lines.select("file", plain.alias("header")).filter(F.array_contains("header", "batch_id")).groupBy("file").agg(F.max_by("header", known).alias("header"))
     # One row per file: no longer than the list of files that Spark keeps for the scan.
-    rows = lines.filter(~F.coalesce(is_header, F.lit(False))).join(F.broadcast(headers), "file")
+    rows = lines.join(F.broadcast(headers), "file", "left")
+    missing = F.raise_error(F.concat(F.lit("no header row with batch_id in "), F.col("file"))).cast("boolean")
+    # batch_id is a number in every other line.
+    is_header = F.get(plain, F.array_position("header", "batch_id").cast("int") - 1) == "batch_id"
+    rows = rows.filter(F.when(F.col("header").isNull(), missing).otherwise(~is_header))
 
     def column(field: T.StructField) -> Column:
         at = F.array_position("header", field.name).cast("int")

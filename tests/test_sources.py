@@ -7,6 +7,8 @@ import datetime as dt
 import math
 import os
 
+import pytest
+
 from salesmart import model
 from salesmart.sources.files import land_raw_sales, read_csv, read_landed_raw_sales, write_csv
 from salesmart.sources.inputs import read_raw_sales_csv
@@ -75,6 +77,30 @@ def test_csv_columns_go_by_each_files_own_header(spark):
     assert (new.quantity, new.discount_pct, new.sale_date, new.ref_number) == (None, None, "", "quantity")
 
 
+def test_csv_headers_with_other_spelling_and_columns(spark):
+    folder = landing.new_folder("csv")
+    names = model.RAW_SALES_SCHEMA.fieldNames()
+    plain = landing.new_folder("csv")
+    with open(os.path.join(plain, "a.csv"), "w") as fh:
+        fh.write("batch_id,ref_number\n1,batch_id\n2,r2\n")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8-sig") as fh:
+        fh.write(",".join(["till", "Clerk", *(f" {n.upper()} " for n in names)]) + "\n")
+        fh.write(",".join(["7", "x", *("1" if n == "batch_id" else "r1" if n == "ref_number" else "" for n in names)]) + "\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8-sig") as fh:
+        fh.write("Batch_ID,ref_number\n2,r2\n")
+    assert [(r.batch_id, r.ref_number) for r in read_raw_sales_csv(spark, folder).orderBy("batch_id").collect()] == [(1, "r1"), (2, "r2")]
+    assert [(r.batch_id, r.ref_number) for r in read_raw_sales_csv(spark, plain).orderBy("batch_id").collect()] == [(1, "batch_id"), (2, "r2")]
+
+
+def test_csv_file_without_header_is_an_error(spark):
+    folder = landing.new_folder("csv")
+    for name, text in (("a.csv", "batch_id,ref_number\n1,r1\n"), ("b.csv", "2,r2\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    with pytest.raises(Exception, match="no header row"):
+        read_raw_sales_csv(spark, folder).count()
+
+
 def test_jobs_read_a_csv_export(spark, small):
     """The whole load gives the same from Parquet and from CSV files."""
     from salesmart import jobs
