@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, embedding_links, language, main_text, mixing, near_duplicates, packing, personal_data, quality, token_counts
+from salesmart.llm import collocations, decontamination, embedding_links, language, main_text, mixing, near_duplicates, packing, personal_data, quality, token_counts, toxicity
 from salesmart.llm.columns import held_out
 from salesmart.llm.vocabulary import Vocabulary
 from salesmart.session import shared_dir
@@ -96,3 +96,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.as_text(base), 256).alias("base_sha256"),
         personal_data.as_text(personal_data.all_spans(base, F.col("learned"))).alias("spans"),
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones that are not held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = toxicity.score(documents, toxicity.train(documents, _table(spark, folder, "labels")))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(_table(spark, folder, "documents").select("lang", "text"))

@@ -79,10 +79,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def words(texts: Texts) -> Words:
-    """Hash every word of a slice; equal words get equal 64-bit hashes wherever they stand."""
+def words(texts: Texts, table: np.ndarray = LETTERS) -> Words:
+    """Hash every word of a slice; equal words get equal 64-bit hashes wherever they stand.
+
+    ``table`` gives the value of each byte in a word and 0 for separators.
+    """
     data, offsets = texts.data, texts.offsets
-    letters = LETTERS[data]
+    letters = table[data]
     hashes, starts, ends = [], [], []
     at = 0
     while at < len(data):
