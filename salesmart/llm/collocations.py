@@ -36,6 +36,9 @@ BLOCK = 1 << 16
 #: Counters that a task holds before it passes them on.
 HELD = 4_000_000
 
+#: Shares of the documents in which the frequent phrases are looked up, one after the other.
+SPELLING = (1 / 64, 1.0)
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -205,11 +208,14 @@ def frequent_phrases(documents: DataFrame, least: int = 100, sample: float = 0.1
         if (known == before).all():
             break
 
-    counts = spark.read.schema("phrase long, n long").parquet(*[f"{folder}/counts/{k}" for k in range(step + 1)])
-    spelt = _spell(documents, _bit_table(counts, np.zeros_like(known))).join(counts, "phrase", "left_semi")
-    spelt = spelt.groupBy("phrase").agg(F.min_by(F.struct("lang", "words"), F.col("words")).alias("as"))
-    counts.join(spelt, "phrase").select(F.coalesce("as.lang", F.lit(UNKNOWN)).alias("lang"), F.col("as.words").alias("phrase"), "n").write.parquet(f"{folder}/phrases")
-    return spark.read.parquet(f"{folder}/phrases")
+    # few documents hold nearly all frequent phrases; all are searched for the rest alone, so that none is read off by every task
+    missing = counts = spark.read.schema("phrase long, n long").parquet(*[f"{folder}/counts/{k}" for k in range(step + 1)])
+    for step, share in enumerate(SPELLING):
+        spelt = _spell(documents.sample(share, seed=11), _bit_table(missing, np.zeros_like(known)))
+        spelt = spelt.groupBy("phrase").agg(F.min_by(F.struct("lang", "words"), F.col("words")).alias("as"))
+        missing.join(spelt, "phrase").select("phrase", F.coalesce("as.lang", F.lit(UNKNOWN)).alias("lang"), "as.words", "n").write.parquet(f"{folder}/phrases/{step}")
+        missing = counts.join(spark.read.parquet(f"{folder}/phrases/{step}"), "phrase", "left_anti")
+    return spark.read.parquet(*[f"{folder}/phrases/{k}" for k in range(len(SPELLING))]).select("lang", F.col("words").alias("phrase"), "n")
 
 
 def with_score(cuts: DataFrame) -> DataFrame:
