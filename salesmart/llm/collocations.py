@@ -145,11 +145,12 @@ def _count(documents: DataFrame, known: np.ndarray, before: np.ndarray | None, l
     return documents.select("lang", "text").mapInArrow(run, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
-def _spell(documents: DataFrame, known: np.ndarray) -> DataFrame:
-    """(phrase, lang, words) of every phrase in the table ``known``, once or more."""
-    shared = documents.sparkSession.sparkContext.broadcast(known)
+def _spell(documents: DataFrame, frequent: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """(phrase, lang, words) of the ``frequent`` phrases that are ``wanted``, once or more."""
+    shared = documents.sparkSession.sparkContext.broadcast((frequent, wanted))
 
     def run(batches):
+        frequent, wanted = shared.value
         seen: set[int] = set()
         for batch in batches:
             languages = batch.column(0).to_pylist()
@@ -159,9 +160,9 @@ def _spell(documents: DataFrame, known: np.ndarray) -> DataFrame:
                 keys = _language_keys(languages[part.lo : part.hi], found)
                 out: list[tuple[int, str | None, str]] = []
                 levels = [(-1, np.arange(len(keys)), mix(keys))]
-                levels += [(k, at, h) for k, (at, h, _) in enumerate(_phrases(part, found, keys, shared.value, None))]
+                levels += [(k, at, h) for k, (at, h, _) in enumerate(_phrases(part, found, keys, frequent, None))]
                 for last, at, hashes in levels:
-                    inside = np.flatnonzero(_has(shared.value, hashes))
+                    inside = np.flatnonzero(_has(wanted, hashes))
                     got, first = np.unique(hashes[inside], return_index=True)
                     for key, i in zip(got.view(np.int64).tolist(), at[inside[first]].tolist(), strict=True):
                         if key not in seen:
@@ -210,8 +211,10 @@ def frequent_phrases(documents: DataFrame, least: int = 100, sample: float = 0.1
 
     # few documents hold nearly all frequent phrases; all are searched for the rest alone, so that none is read off by every task
     missing = counts = spark.read.schema("phrase long, n long").parquet(*[f"{folder}/counts/{k}" for k in range(step + 1)])
+    frequent = _bit_table(counts, np.zeros_like(known))
     for step, share in enumerate(SPELLING):
-        spelt = _spell(documents.sample(share, seed=11), _bit_table(missing, np.zeros_like(known)))
+        wanted = _bit_table(missing, np.zeros_like(known)) if step else frequent
+        spelt = _spell(documents.sample(share, seed=11), frequent, wanted)
         spelt = spelt.groupBy("phrase").agg(F.min_by(F.struct("lang", "words"), F.col("words")).alias("as"))
         missing.join(spelt, "phrase").select("phrase", F.coalesce("as.lang", F.lit(UNKNOWN)).alias("lang"), "as.words", "n").write.parquet(f"{folder}/phrases/{step}")
         missing = counts.join(spark.read.parquet(f"{folder}/phrases/{step}"), "phrase", "left_anti")

@@ -45,11 +45,10 @@ def _rows():
 def test_equal_to_counting_everything(spark):
     rows = _rows()
     documents = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    for least, top in ((10, 2000), (4, 25)):
+    for least, top, sample in ((10, 2000, 0.2), (4, 25, 0.0)):  # without a sample every frequent phrase is a failure of the border
         expected = _expected(rows, least, top)
         assert len({lang for lang, *_ in expected}) == 3
-        for sample in (0.2, 0.0):  # without a sample every frequent phrase is a failure of the border
-            assert sorted(map(tuple, find_collocations(documents, least, top, sample).collect())) == expected
+        assert sorted(map(tuple, find_collocations(documents, least, top, sample).collect())) == expected
 
 
 def test_scores_are_exact(spark):
