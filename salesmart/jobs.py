@@ -220,14 +220,13 @@ def load_dim_sales_rep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Upserts the product feed's current versions into an (initially empty) product dimension."""
-    from salesmart.plans.dimensions import current_products
+    """Merges the product feed into an (initially empty) product dimension."""
+    from salesmart.plans.etl import load_products
     from salesmart.session import new_run_dir
     from salesmart.sources import warehouse as wh
 
     root = new_run_dir(spark, "dim_product")
-    products = current_products(read_input(spark, folder, "product_master"))
-    wh.upsert_snapshot(spark, products, root, "dim_product", ["product_id"])
+    load_products(spark, read_input(spark, folder, "product_master"), root)
     return wh.read_table(spark, root, "dim_product")
 
 

@@ -134,6 +134,26 @@ FACT_COLUMNS = FACT_SALES_SCHEMA.fieldNames()
 
 REJECT_SCHEMA = T.StructType(RAW_SALES_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
+# What one load added to each store's months, and the transactions it was the first to bring.
+STORE_MONTH_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_month", T.IntegerType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("transactions", T.LongType()),
+        T.StructField("units_sold", T.LongType()),
+        T.StructField("net_revenue", T.DecimalType(24, 2)),
+        T.StructField("gross_profit", T.DecimalType(24, 2)),
+    ]
+)
+STORE_MONTH_REFS_SCHEMA = T.StructType(
+    [
+        T.StructField("store_id", T.LongType()),
+        T.StructField("transaction_ref", T.StringType()),
+        T.StructField("sale_month", T.IntegerType()),
+    ]
+)
+
 STAR_SCHEMAS = {
     "dim_date": DIM_DATE_SCHEMA,
     "dim_store": DIM_STORE_SCHEMA,

@@ -75,8 +75,8 @@ def load_dim_sales_rep(rep_master: DataFrame) -> DataFrame:
 _PRODUCT_VALUES = [c for c in model.DIM_PRODUCT_SCHEMA.fieldNames() if c != "product_id"]
 
 
-def current_products(product_master: DataFrame) -> DataFrame:
-    """Product dimension: each product's version with the greatest updated_at.
+def latest_products(product_master: DataFrame) -> DataFrame:
+    """Each product's version with the greatest updated_at, and that time.
 
     A (product_id, updated_at) pair identifies a version, so repeated feed rows
     and the feed's row order do not change the result. ``max_by`` aggregates
@@ -84,9 +84,14 @@ def current_products(product_master: DataFrame) -> DataFrame:
     than one with few.
     """
     latest = product_master.groupBy("product_id").agg(
-        F.max_by(F.struct(*_PRODUCT_VALUES), F.col("updated_at")).alias("v")
+        F.max_by(F.struct(*_PRODUCT_VALUES), F.col("updated_at")).alias("v"), F.max("updated_at").alias("updated_at")
     )
-    return _default_active(latest.select("product_id", *[F.col(f"v.{c}").alias(c) for c in _PRODUCT_VALUES]))
+    return _default_active(latest.select("product_id", *[F.col(f"v.{c}").alias(c) for c in _PRODUCT_VALUES], "updated_at"))
+
+
+def current_products(product_master: DataFrame) -> DataFrame:
+    """Product dimension: the latest version of each product (see ``latest_products``)."""
+    return latest_products(product_master).drop("updated_at")
 
 
 def product_versions(product_master: DataFrame) -> DataFrame:

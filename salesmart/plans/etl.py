@@ -19,26 +19,46 @@ from salesmart import model
 from salesmart.operators import quality
 from salesmart.operators.bounds import facts_out_of_bounds
 from salesmart.operators.cleaning import audit_counts, clean_sales, rejects
+from salesmart.plans.dimensions import latest_products, load_dim_sales_rep, load_dim_store
 from salesmart.plans.star import build_dimensions, classify, loaded_facts
 from salesmart.sources import warehouse as wh
-from salesmart.sources.inputs import SalesInputs
+from salesmart.sources.inputs import SalesInputs, read_master_csv
 
 
 def load_dimensions(spark: SparkSession, inputs: SalesInputs, root: str) -> dict[str, DataFrame]:
     """Writes the calendar (only into an empty table) and the store, rep and product dimensions.
 
-    Store and rep loads write new snapshots; the product load upserts the
-    feed's current versions into the product dimension. Returns the four
+    Store and rep loads write new snapshots; the product load takes over the
+    feed's versions that are newer than those stored. Returns the four
     dimensions as now stored.
     """
     built = build_dimensions(spark, inputs)
     wh.load_if_empty(spark, built["dim_date"], root, "dim_date")
     wh.write_snapshot(built["dim_store"], root, "dim_store")
     wh.write_snapshot(built["dim_sales_rep"], root, "dim_sales_rep")
-    wh.upsert_snapshot(spark, built["dim_product"], root, "dim_product", ["product_id"])
+    load_products(spark, inputs.product_master, root)
     return {name: wh.read_table(spark, root, name) for name in built}
 
 
+def load_products(spark: SparkSession, product_master: DataFrame, root: str) -> None:
+    """Merges a product feed into the product dimension; a product keeps its latest version, whichever feed brought it."""
+    wh.upsert_snapshot(spark, latest_products(product_master), root, "dim_product", ["product_id"], version="updated_at")
+
+
+def load_master_file(spark: SparkSession, path: str, root: str, table: str) -> None:
+    """Merges one CSV file of master data into ``dim_product``, ``dim_sales_rep`` or ``dim_store``.
+
+    Files may come in any order and lack columns (see ``read_master_csv``).
+    Stores and reps that a file names take its values, others stay.
+    """
+    if table == "dim_product":
+        load_products(spark, read_master_csv(spark, path, model.PRODUCT_MASTER_SCHEMA), root)
+    elif table == "dim_sales_rep":
+        wh.upsert_snapshot(spark, load_dim_sales_rep(read_master_csv(spark, path, model.REP_MASTER_SCHEMA)), root, table, ["rep_id"])
+    else:
+        wh.upsert_snapshot(spark, load_dim_store(read_master_csv(spark, path, model.STORE_MASTER_SCHEMA)), root, table, ["store_id"])
+
+
 def star_checks(
     spark: SparkSession, dimensions: dict[str, DataFrame], clean: DataFrame, product_master: DataFrame
 ) -> dict[str, DataFrame]:

@@ -77,6 +77,29 @@ def read_raw_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*[column(f) for f in model.RAW_SALES_SCHEMA.fields])
 
 
+#: What a column missing from a file of master data holds on each of the file's rows.
+MASTER_DEFAULTS = {"monthly_quota": 0, "is_active": True}
+
+
+def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads master data from CSV files that share one header row, with the columns and types of ``schema``.
+
+    Columns go by name, whatever their order, case and outer spaces; unknown
+    ones are ignored. A missing column takes its default (``MASTER_DEFAULTS``,
+    else null); a null in a column that is present stays null. Empty fields
+    and texts are told apart as in ``read_raw_sales_csv``.
+    """
+    notation = {"nullValue": "\\N", "emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows = spark.read.options(header="true", **notation).csv(path)
+    found = {c.strip("\ufeff \t").lower(): c for c in rows.columns}
+
+    def column(field: T.StructField) -> Column:
+        value = F.col(f"`{found[field.name]}`") if field.name in found else F.lit(MASTER_DEFAULTS.get(field.name))
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*[column(f) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class SalesInputs:
     """The raw export plus master data a load works from."""

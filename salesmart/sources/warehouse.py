@@ -30,7 +30,15 @@ from salesmart import model
 SNAPSHOT = "snapshot"
 LOAD = "load"
 EVERYTHING = "all"
-GROWING = {"dim_date": model.DIM_DATE_SCHEMA, "fact_sales": model.FACT_SALES_SCHEMA, "rejects": model.REJECT_SCHEMA}
+GROWING = {
+    "dim_date": model.DIM_DATE_SCHEMA,
+    "fact_sales": model.FACT_SALES_SCHEMA,
+    "rejects": model.REJECT_SCHEMA,
+    "store_month_changes": model.STORE_MONTH_CHANGES_SCHEMA,
+    "store_month_refs": model.STORE_MONTH_REFS_SCHEMA,
+}
+#: Growing tables whose files are parted by sale month.
+BY_MONTH = {"fact_sales", "store_month_refs"}
 
 
 def table_dir(root: str, name: str) -> str:
@@ -82,8 +90,22 @@ def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
-def read_loads(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A growing table: the rows of its complete loads that no later load replaced.
+def complete_loads(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of a growing table's complete loads since it was last replaced as a whole, oldest first."""
+    pattern, fs = hadoop_path(spark, f"{table_dir(root, name)}/{LOAD}=*/_SUCCESS")
+    folders = sorted(st.getPath().getParent().toString() for st in fs.globStatus(pattern) or [])
+    resets = [k for k, f in enumerate(folders) if f.endswith(f"-replaces-{EVERYTHING}")]
+    return folders[resets[-1] :] if resets else folders
+
+
+def load_and_month(folder: str) -> tuple[str, int | None]:
+    """The id of a load and the sale month (yyyymm) that it replaces, if any."""
+    load, _, month = folder.rsplit(f"{LOAD}=", 1)[1].partition("-replaces-")
+    return load, int(month) if month.isdigit() else None
+
+
+def read_loads(spark: SparkSession, root: str, name: str, folders: list[str] | None = None) -> DataFrame:
+    """A growing table: the rows of its complete loads (or of ``folders``) that no later load replaced.
 
     Facts also carry their partition column ``sale_month``. The loads are found
     by listing their folders, without a Spark job.
@@ -91,18 +113,14 @@ def read_loads(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = GROWING[name]
     if name == "fact_sales":
         schema = T.StructType([*schema.fields, T.StructField("sale_month", T.IntegerType())])
-    pattern, fs = hadoop_path(spark, f"{table_dir(root, name)}/{LOAD}=*/_SUCCESS")
-    folders = sorted(st.getPath().getParent().toString() for st in fs.globStatus(pattern) or [])
-    resets = [k for k, f in enumerate(folders) if f.endswith(f"-replaces-{EVERYTHING}")]
-    folders = folders[resets[-1] :] if resets else folders
+    folders = complete_loads(spark, root, name) if folders is None else folders
     if not folders:
         return spark.createDataFrame([], schema)
     full = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
     rows = spark.read.schema(full).option("basePath", table_dir(root, name)).parquet(*folders)
-    for folder in folders:
-        load, _, month = folder.rsplit(f"{LOAD}=", 1)[1].partition("-replaces-")
-        if month.isdigit():
-            rows = rows.filter((F.col("sale_month") != int(month)) | (F.col(LOAD) >= load))
+    for load, month in map(load_and_month, folders):
+        if month is not None:
+            rows = rows.filter((F.col("sale_month") != month) | (F.col(LOAD) >= load))
     return rows.select(*schema.fieldNames())
 
 
@@ -115,11 +133,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def append_rows(df: DataFrame, root: str, name: str, replaces: int | str | None = None) -> None:
+def append_rows(df: DataFrame, root: str, name: str, replaces: int | str | None = None, load: str | None = None) -> None:
     """Adds a load to a growing table; with ``replaces`` it takes the place of a sale month or of ``EVERYTHING``."""
-    folder = f"{table_dir(root, name)}/{LOAD}={new_snapshot_id()}" + (f"-replaces-{replaces}" if replaces else "")
+    folder = f"{table_dir(root, name)}/{LOAD}={load or new_snapshot_id()}" + (f"-replaces-{replaces}" if replaces else "")
     writer = df.write.mode("errorifexists")
-    (writer.partitionBy("sale_month") if name == "fact_sales" else writer).parquet(folder)
+    (writer.partitionBy("sale_month") if name in BY_MONTH else writer).parquet(folder)
 
 
 def reset_star_tables(spark: SparkSession, root: str) -> None:
@@ -160,16 +178,22 @@ def insert_if_absent(spark: SparkSession, df: DataFrame, root: str, name: str, k
 
 
 def upsert_snapshot(
-    spark: SparkSession, df: DataFrame, root: str, name: str, keys: list[str]
+    spark: SparkSession, df: DataFrame, root: str, name: str, keys: list[str], version: str | None = None
 ) -> str:
     """New snapshot holding ``df`` plus the current rows whose key ``df`` lacks.
 
     Inserts new keys and replaces changed ones; keys absent from ``df`` keep
-    their current values.
+    their current values. With ``version``, a column of ``df``, a key also keeps
+    its current row where that has a later version, so that old data loaded
+    again never undoes newer data.
     """
     current = read_snapshot(spark, root, name, T.StructType([df.schema[c] for c in df.columns]))
-    merged = df if current is None else df.unionByName(current.join(df.select(*keys), keys, "left_anti"))
-    return write_snapshot(merged, root, name)
+    if current is None:
+        return write_snapshot(df, root, name)
+    if version is not None:
+        held = current.select(*keys, F.col(version).alias("_held"))
+        df = df.join(held, keys, "left").filter(F.col("_held").isNull() | (F.col(version) >= F.col("_held"))).drop("_held")
+    return write_snapshot(df.unionByName(current.join(df.select(*keys), keys, "left_anti")), root, name)
 
 
 SALE_IDS = "_sale_ids"
