@@ -12,10 +12,13 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart import model
-from salesmart.plans import performance, reports
+from salesmart.plans import baskets, performance, reports
 from salesmart.plans.star import Star
 from salesmart.sources.inputs import read_input, read_inputs
 
@@ -426,6 +429,15 @@ def stream_quota_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.quota_alerts(spark, root)
 
 
+def stream_closed_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each basket once, with the export batch after which no more of its lines were expected."""
+    from salesmart.streaming import baskets as closing
+
+    root, stream, dims = _stream_setup(spark, folder, "stream_baskets")
+    closing.stream_closed_baskets(spark, stream, dims, root)
+    return closing.closed_baskets(spark, root)
+
+
 # Estimates and the store network.
 
 
@@ -524,3 +536,42 @@ def rep_quota_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that customers buy together, for shelf placement and bundles."""
     return performance.products_bought_together(load_star(spark, folder))
+
+
+# Baskets and transactions.
+
+
+def basket_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """What small, typical and large baskets are worth per region, to set free-delivery and bonus thresholds."""
+    return baskets.basket_value_percentiles(load_star(spark, folder))
+
+
+def unusual_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines whose quantity is far above what is usual for the product: likely typing errors."""
+    return baskets.unusual_quantities(load_star(spark, folder))
+
+
+def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Three or more products that customers buy together, and which one to offer to complete them."""
+    return baskets.product_bundles(load_star(spark, folder))
+
+
+def transactions_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct transactions per region over both years, over 2024 and over the weeks before Christmas 2024."""
+    from salesmart.session import new_run_dir
+
+    root, star = new_run_dir(spark, "sketches"), load_star(spark, folder)
+    baskets.store_transaction_sketches(star, root)
+    periods = [(dt.date(2023, 1, 1), dt.date(2024, 12, 31)), (dt.date(2024, 1, 1), dt.date(2024, 12, 31)), (dt.date(2024, 11, 29), dt.date(2024, 12, 26))]
+    return baskets.estimate_transactions(spark, root, star.dim_store, "region", periods)
+
+
+def find_transaction(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the transaction with the most of them (of equals the first by name)."""
+    from salesmart.session import new_run_dir
+
+    root, star = new_run_dir(spark, "lookup"), load_star(spark, folder)
+    baskets.store_lines_by_transaction(star, root)
+    sizes = star.fact_sales.filter("transaction_ref is not null").groupBy("transaction_ref").count()
+    largest = sizes.orderBy(F.desc("count"), "transaction_ref").first()
+    return baskets.find_transaction(spark, root, star, largest.transaction_ref if largest else "")

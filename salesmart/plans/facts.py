@@ -53,11 +53,12 @@ def fact_columns(
     cost: str = "cur_cost",
     first_sale_id: Column | int = 0,
     created_at: dt.datetime | None = None,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Projects priced clean rows onto the fact layout and derives the measures.
 
     ``rows`` carries the clean columns of ``with_clean_columns`` plus a unit price
-    and cost.
+    and cost. Its columns named in ``carried`` follow the facts' own.
     """
     q = F.col("clean_quantity")
     p = F.col(price)
@@ -78,6 +79,7 @@ def fact_columns(
         net_revenue(q, p, d).alias("net_revenue"),
         gross_profit(q, p, c).alias("gross_profit"),
         load_time(created_at).alias("created_at"),
+        *carried,
     )
 
 
