@@ -25,18 +25,19 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.columns import add_columns
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'<>]|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: As in browsers, a quote opens a value only after an equals sign; elsewhere it is a character like any other.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>|<[!?][^>]*>""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content is not markup, and those that hold nothing.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "video", "audio", "canvas"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "object", "video", "audio", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that run within a line; all others start a new block.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mfrac", "mi", "mn", "mo", "mroot", "mrow", "ms", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "semantics",
 }
 CLOSED_BY_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 DROPPED_ELEMENTS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "fieldset"}
@@ -69,21 +70,27 @@ class _Element:
 
 def _tells_all(attribute: str, value: str) -> bool:
     """Whether a whole name is one of DROPPED_NAMES, not just a word of it; ids are often made from headings, such as related-work."""
-    if attribute.lower() == "id":
+    if attribute == "id":
         words = _WORD.findall(value.lower())
         return len(words) == 1 and words[0] in DROPPED_NAMES
     parts = [set(_WORD.findall(part)) for part in value.lower().split()]
     return any(words & DROPPED_NAMES and words <= DROPPED_NAMES | LAYOUT_NAMES for words in parts)
 
 
-def _region(name: str, attributes: str, parent: _Element) -> float:
+def _hides(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").lower().replace(" ", "")
+    return "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or "display:none" in style
+
+
+def _region(name: str, markup: str, parent: _Element) -> float:
     """What the element says about its text; dropped parts stay dropped, but an article may stand in a misnamed one."""
-    if parent.region == FIRM_DROP or name in DROPPED_ELEMENTS or (attributes and _HIDDEN.search(attributes)):
+    if parent.region == FIRM_DROP or name in DROPPED_ELEMENTS:
         return FIRM_DROP
-    if name == "header" and parent.region <= PLAIN:
+    attributes = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(markup)} if markup else {}
+    if attributes and _hides(attributes) or name == "header" and parent.region <= PLAIN:
         return FIRM_DROP
     if attributes and name not in ("html", "body"):
-        given = [(attribute, value.strip("\"'")) for attribute, value in _NAMES.findall(attributes)]
+        given = [(key, attributes[key]) for key in ("class", "id", "role") if key in attributes]
         names = {w for _, value in given for w in _WORD.findall(value.lower())}
         if names & DROPPED_NAMES:
             return DOUBT if parent.region > PLAIN and not any(_tells_all(*x) for x in given) else DROP

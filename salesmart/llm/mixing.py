@@ -4,12 +4,14 @@ A naive Bayes classifier, learned from labelled texts, gives each document a
 share in every domain. Nonnegative rates (how often a document is to be
 used) are then fitted so that the expected tokens of each domain,
 sum of rate x tokens x share, match the targets. The fit is a projected
-gradient descent on the squared relative misses: every step is one grouped
-sum over the documents, and only one number per domain returns to the driver.
+gradient descent on the squared misses, scaled by how much the domains overlap:
+every step is one grouped sum over the documents, and only one number per
+domain returns to the driver (one per pair of domains before the first step).
 """
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,9 @@ from salesmart.session import shared_dir
 
 BUCKETS = 4096
 ROWS = 512
+#: Steps in which the fit has to come a hundredth nearer to its targets.
+PATIENCE = 10
+_LOG = logging.getLogger(__name__)
 
 
 class DomainModel(NamedTuple):
@@ -60,6 +65,7 @@ def memberships(documents: DataFrame, model: DomainModel, evidence: float = 20.0
 
     A text counts as much as ``evidence`` words at most, so that mixed texts
     keep a share in each of their domains. A text without words has equal shares.
+    Where there was nothing to learn domains from, shares are empty lists.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -69,18 +75,19 @@ def memberships(documents: DataFrame, model: DomainModel, evidence: float = 20.0
         for part in slices(text, rows=ROWS):
             counts = word_counts(words(part), BUCKETS)
             n = counts.sum(1, dtype=np.float64)
+            if not model.domains:
+                shares.append(np.zeros((len(n), 0)))
+                sizes.append(n.astype(np.int64))
+                continue
             logs = (counts @ model.weights) * (np.minimum(n, evidence) / np.maximum(n, 1))[:, None]
             p = np.exp(logs - logs.max(1, keepdims=True))
             shares.append(np.round(p / p.sum(1, keepdims=True), 3))
             sizes.append(n.astype(np.int64))
         flat = np.concatenate([*shares, np.zeros((0, len(model.domains)))])
         flat = flat / np.maximum(flat.sum(1, keepdims=True), 1e-9)
-        width = len(model.domains)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.size + 1, width, dtype=np.int32)), pa.array(flat.ravel()))
+        lists = pa.ListArray.from_arrays(pa.array((np.arange(len(flat) + 1) * len(model.domains)).astype(np.int32)), pa.array(flat.ravel()))
         return [lists, pa.array(np.concatenate([*sizes, np.zeros(0, np.int64)]))]
 
-    if not model.domains:
-        raise ValueError("no labelled text to learn domains from")
     return add_columns(documents, [F.col("text")], "domain_shares array<double>, n_words long", compute)
 
 
@@ -104,7 +111,7 @@ def _rate(shares: Column, steps: list[np.ndarray], least: float) -> Column:
 
 
 def fitted_rate(
-    members: DataFrame, targets: np.ndarray | None = None, least: float = 0.0, steps: int = 40, tolerance: float = 1e-3, size: str = "n_words"
+    members: DataFrame, targets: np.ndarray | None = None, least: float = 0.0, tolerance: float = 1e-3, size: str = "n_words"
 ) -> Column:
     """Expected uses of a document, from its domain_shares, fitted to all ``members`` (with domain_shares and ``size``).
 
@@ -112,6 +119,8 @@ def fitted_rate(
     token_counts for shares of tokens, which differ from shares of words where
     languages do. ``targets`` are the wanted shares of the domains, scaled so that no domain
     needs a mean rate under ``least``; by default those of smoothed_targets.
+    The fit ends within ``tolerance`` of the targets, or once ``PATIENCE`` steps
+    bring it no nearer; it then logs what is missing. Without domains all rates are 1.
     """
     shared_dir(members.sparkSession)
     # documents with equal shares get equal rates, so each profile is fitted once
@@ -123,14 +132,25 @@ def fitted_rate(
         row = profiles.agg(*[F.coalesce(F.sum(weight * F.col("domain_shares")[k]), F.lit(0.0)) for k in range(width)]).first()
         return np.array(row, float)
 
+    def overlaps() -> np.ndarray:
+        """Tokens that each pair of domains has in common."""
+        products = F.flatten(F.transform("domain_shares", lambda x: F.transform("domain_shares", lambda y: x * y * F.col("tokens"))))
+        sums = profiles.select(F.posexplode(products).alias("pair", "n")).groupBy("pair").agg(F.sum("n").alias("n")).collect()
+        return np.array([r.n for r in sorted(sums)]).reshape(width, width)
+
     done: list[np.ndarray] = []
     if width and (now := totals(done)).sum():
         wanted = smoothed_targets(now) if targets is None else np.asarray(targets, float) / np.sum(targets)
         size = now.sum() if not least else least * max(a / b for a, b in zip(now, wanted, strict=True) if b > 0)
-        wanted, present = wanted * size, np.maximum(now, now.sum() * 1e-9)
-        while len(done) < steps and np.abs(now - wanted).max() > tolerance * size:
-            done.append((now - wanted) / present)
+        wanted = wanted * size
+        scale = np.linalg.pinv(overlaps(), rcond=1e-6, hermitian=True)
+        misses = [np.abs(now - wanted).max() / size]
+        while misses[-1] > tolerance and not (len(misses) > PATIENCE and misses[-1] > 0.99 * misses[-1 - PATIENCE]):
+            done.append(scale @ (now - wanted))
             now = totals(done)
+            misses.append(np.abs(now - wanted).max() / size)
+        if misses[-1] > tolerance:
+            _LOG.warning("the domains miss their targets by up to %.2g of all tokens", misses[-1])
     return _rate(F.col("domain_shares"), done, least)
 
 

@@ -37,6 +37,14 @@ def test_sections_named_after_their_headings():
         assert extract(f"<body><{holder}>{sections}{around}</{holder}></body>") == expected
 
 
+def test_attributes_as_browsers_read_them():
+    """Made-up markup: stray quotes, words that only look like attributes, values with a bracket, and formulas."""
+    page = """<article><p title='Tom's page'>One line.</p><section data-title='The hidden valley' data-x="a > b"><p class=wide>Two lines.</p></section>
+<p>As <math><mi>x</mi><mo>=</mo><mn>3</mn></math> shows.</p><p hidden>Not this.</p><p aria-hidden="true">Nor this.</p><p style="color: red; display: none">Nor that.</p>
+<p title="never closed>Three lines.</p></article>"""
+    assert extract(page) == "One line. Two lines. As x=3 shows. Three lines."
+
+
 def test_page_without_telling_elements():
     assert extract(PLAIN) == "A first long paragraph about the weather on the coast. Short one A second long paragraph, which says much the same again."
 

@@ -89,3 +89,23 @@ def test_rates_meet_the_targets(documents):
     assert kept.agg(F.min("rate")).first()[0] >= 1
     drawn = mixing.draw(kept, F.col("doc_id")).groupBy("doc_id").count().collect()
     assert len(drawn) == len(fitted)
+
+
+def test_rates_of_overlapping_domains(spark):
+    """Made-up shares: documents of either domain are 60 % its own, so the fit moves slowly; rates equal a plain solver's totals."""
+    rows = [(i, [0.6, 0.4] if i % 10 else [0.4, 0.6], 10 + i % 7) for i in range(300)]
+    members = spark.createDataFrame(rows, "doc_id long, domain_shares array<double>, n_words long")
+    fitted = mixing.fit_rates(members, np.array([0.45, 0.55])).toPandas()
+    totals = (fitted.rate * fitted.n_words).to_numpy() @ np.stack(fitted.domain_shares)
+    assert np.allclose(totals / totals.sum(), [0.45, 0.55], atol=0.002) and (fitted.rate >= 0).all()
+    shares = np.array([[0.6, 0.4], [0.4, 0.6]])
+    tokens = np.array([sum(n for _, s, n in rows if s == x.tolist()) for x in shares])
+    uses = np.linalg.solve(shares.T, np.array([0.45, 0.55]) * tokens.sum()) / tokens
+    assert all(fitted.rate[k] == pytest.approx(uses[0 if rows[k][1][0] == 0.6 else 1], rel=0.05) for k in (0, 1))
+
+
+def test_no_domains(documents):
+    for frame in (documents.limit(0), documents):
+        model = mixing.train(frame.select("doc_id", "text", F.lit(None).cast("string").alias("domain")))
+        got = mixing.fit_rates(mixing.memberships(frame, model)).collect()
+        assert len(got) == frame.count() and all(r.rate == 1 and r.domain_shares == [] for r in got)

@@ -41,6 +41,28 @@ def test_stages(spark, tmp_path):
     assert set(unpack(packed).toPandas().doc_id) == set(kept[3].doc_id)
 
 
+def test_only_copies_are_dropped(spark):
+    """Made-up rows that share an id, lack one, or repeat exactly."""
+    rng = np.random.default_rng(5)
+    a, b, c, d, e = (" ".join(f"w{x}" for x in rng.integers(10**6, size=60)) for _ in range(5))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d + " more"), (None, e), (5, e), (6, "few words"), (6, None), (6, None)]
+    documents = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(r.text for r in kept if r.text and r.doc_id) == sorted([a, b, c, e, "few words"])
+    assert len(kept) == 7 and sum(r.doc_id is None for r in kept) == 1 and (1, a, "x") in kept
+
+
+def test_language_stage_rejects_what_no_language_fits(spark, tmp_path):
+    """Made-up texts in two invented languages, and one in letters that neither has."""
+    rng = np.random.default_rng(3)
+    say = lambda stems, n: " ".join("".join(rng.choice(stems, 3)) for _ in range(n))
+    rows = [(i, say(["ba", "do", "ki", "lu"], 80), "aa") for i in range(30)] + [(i, say(["xe", "ro", "tja", "mi"], 80), "bb") for i in range(30, 60)]
+    rows += [(60, "Погода сегодня хорошая, и мы идём гулять в парк у реки. " * 3, None), (61, say(["xe", "ro"], 40), None), (62, "да", None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    found = {r.doc_id: r.lang for r in kept}
+    assert set(found) == set(range(63)) - {60} and found[61] == "bb"
+
+
 def test_rates_follow_tokens_not_words(spark, tmp_path):
     """Made-up texts; whole sentences of the second language have no space and count as one word."""
     rng = np.random.default_rng(4)
