@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, language, mixing, near_duplicates, packing, token_counts
 from salesmart.llm.queries import vocabulary
-from salesmart.session import new_run_dir
+from salesmart.session import new_run_dir, shared_dir
 
 #: The tokenizer file that texts are packed with, and domains measured by.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+#: Score from which a language is taken to fit a text, and characters from which a text is long enough to tell.
+CLEARLY, TELLING = 0.05, 50
+
+#: Ids on several rows, or null, that are still broadcast (about 16 MB).
+MANY = 1_000_000
+
 
 def _carried(documents: DataFrame) -> DataFrame:
     """text, and all other columns in a struct, where no added column can clash with them."""
@@ -28,18 +34,37 @@ def _restored(carried: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are in no language: those that are null or have no letter."""
+    """Drop texts that are in no learned language, and name the language of those without one.
+
+    A null text and one without a letter go, and so does one of ``TELLING``
+    characters or more that no language parses into clearly fewer phrases than
+    another. Shorter texts can't tell and stay.
+    """
     model = language.train(documents)
     if not model.languages:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify(_carried(documents), model).filter(F.col("lang_pred") != language.UNKNOWN)
+    found = found.filter((F.col("score") >= CLEARLY) | (F.length("text") < TELLING))
+    if "lang" in documents.columns:
+        found = found.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
     return _restored(found, documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicates.find_duplicates(documents).filter(~F.col("kept")).select("doc_id")
-    return documents.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    """Keep one document of each group of near copies, the one with the smallest id, and one of repeated rows.
+
+    Rows whose id is null or stands on several rows are told apart by a hash of
+    id and text, larger than usual ids, so that a text goes only where another stays for it.
+    """
+    shared_dir(spark)
+    shared = documents.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.struct("doc_id").alias("id"), F.lit(True).alias("shared")).checkpoint()
+    shared = F.broadcast(shared) if shared.count() < MANY else shared
+    carried = _carried(documents).withColumn("id", F.struct("row.doc_id")).join(shared, "id", "left")
+    own = F.xxhash64("row.doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    keyed = carried.select("row", "text", F.when(F.col("shared"), own).otherwise(F.col("row.doc_id")).alias("key"))
+    copies = near_duplicates.find_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).filter(~F.col("kept"))
+    left = keyed.join(copies.select(F.col("doc_id").alias("key")).hint("shuffle_hash"), "key", "left_anti")
+    return _restored(left.dropDuplicates(["key"]), documents.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -56,8 +81,6 @@ def remove_benchmark_passages(spark: SparkSession, documents: DataFrame, folder:
 def mix_domains(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small language domains, so that a domain's tokens follow its share to the power 0.7; none is dropped."""
     labelled = documents.select("doc_id", "text", F.col("lang").alias("domain"))
-    if labelled.filter("text is not null and domain is not null").isEmpty():
-        return documents
     found = mixing.memberships(_carried(documents), mixing.train(labelled))
     # only the fit needs the tokens; the rates follow from the shares
     rate = mixing.fitted_rate(token_counts.count_tokens(found.drop("row"), vocabulary(VOCABULARY)), least=1.0, size="n_tokens")
