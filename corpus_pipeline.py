@@ -57,14 +57,16 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     id and text, larger than usual ids, so that a text goes only where another stays for it.
     """
     shared_dir(spark)
+    keyed = _carried(documents).withColumn("key", F.col("row.doc_id"))
     shared = documents.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.struct("doc_id").alias("id"), F.lit(True).alias("shared")).checkpoint()
-    shared = F.broadcast(shared) if shared.count() < MANY else shared
-    carried = _carried(documents).withColumn("id", F.struct("row.doc_id")).join(shared, "id", "left")
-    own = F.xxhash64("row.doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    keyed = carried.select("row", "text", F.when(F.col("shared"), own).otherwise(F.col("row.doc_id")).alias("key"))
+    repeated = shared.count()
+    if repeated:
+        shared = F.broadcast(shared) if repeated < MANY else shared
+        own = F.xxhash64("key", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+        keyed = keyed.withColumn("id", F.struct("row.doc_id")).join(shared, "id", "left").withColumn("key", F.when(F.col("shared"), own).otherwise(F.col("key")))
     copies = near_duplicates.find_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).filter(~F.col("kept"))
     left = keyed.join(copies.select(F.col("doc_id").alias("key")).hint("shuffle_hash"), "key", "left_anti")
-    return _restored(left.dropDuplicates(["key"]), documents.columns)
+    return _restored(left.dropDuplicates(["key"]) if repeated else left, documents.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
