@@ -12,9 +12,9 @@ Slots are grouped into bands, texts that agree on a band are candidates, and
 exact set similarity decides. Equal texts are one class from the start.
 Within a band, all texts are first compared with one central text. Only texts
 that this leaves in different components are then paired with each other, and
-a 512-slot outline of their shingles rules out most pairs that are far from
-the threshold. So a group of thousands of near copies costs about as many
-comparisons as it has members, and no link between components is missed for it.
+an outline of their shingles rules out most pairs that can't reach the
+threshold, never one that does. So a group of thousands of near copies costs
+about as many comparisons as it has members, and no candidate is missed for it.
 """
 
 from __future__ import annotations
@@ -33,9 +33,8 @@ SHINGLE = 5
 BANDS, PER_BAND = 16, 5
 SLOTS = BANDS * PER_BAND
 ROWS = 4096
-#: Texts of different components are compared exactly unless their outlines put them this far under the threshold (3.3 deviations).
-OUTLINE_ERROR = 0.09
-_OUTLINE = 512
+#: Bits of an outline. Texts of more than about twice as many words are always compared exactly.
+OUTLINE = 1024
 
 
 def _elements(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,18 +94,16 @@ def _sign(text: pa.Array) -> list[pa.Array]:
 
 
 def _shingle_sets(text: pa.Array) -> list[pa.Array]:
-    """The sorted shingles of each text, and their outline: one bit of the first shingle in each of 512 slots, and which slots have one."""
+    """The sorted shingles of each text, and their outline: whether the number of shingles in each of ``OUTLINE`` slots is odd, then their number."""
     sets, outlines = [], []
     for part in slices(text):
         hashes, bounds = shingles(words(part), SHINGLE)
         short = (hashes >> np.uint64(32)).astype(np.uint32)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             found = np.unique(short[a:b])
-            first, slot = np.unique(found % _OUTLINE, return_index=True)
-            flags = np.zeros((2, _OUTLINE), bool)
-            flags[0, first], flags[1, first] = (found[slot] // _OUTLINE) & 1, True
+            odd = np.bincount(found % OUTLINE, minlength=OUTLINE) & 1
             sets.append(found.tobytes())
-            outlines.append(np.packbits(flags).view(np.int64))
+            outlines.append(np.append(np.packbits(odd.astype(bool)).view(np.int64), len(found)))
     return [pa.array(sets, pa.binary()), pa.array(outlines, pa.list_(pa.int64()))]
 
 
@@ -123,14 +120,13 @@ def _similarities(left: pa.Array, right: pa.Array) -> list[pa.Array]:
 def _alike(a: str, b: str, threshold: float) -> str:
     """SQL for whether two outlines allow a similarity of ``threshold``.
 
-    A slot that only one text fills is a difference, as is one with different
-    bits; as many differences again have equal bits by chance.
+    A slot that is odd in one text alone holds a shingle that the other lacks,
+    so these slots never outnumber the differences. Two sets of n shingles
+    together reach the threshold t with up to n * (1 - t) / (1 + t) differences.
     """
-    n = _OUTLINE // 64
-    alone = " + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(n, 2 * n))
-    unequal = " + ".join(f"bit_count(({a}[{k}] ^ {b}[{k}]) & {a}[{k + n}] & {b}[{k + n}])" for k in range(n))
-    filled = " + ".join(f"bit_count({a}[{k}] | {b}[{k}])" for k in range(n, 2 * n))
-    return f"{alone} + 2 * ({unequal}) <= {1 - threshold + OUTLINE_ERROR} * ({filled})"
+    words = OUTLINE // 64
+    differences = " + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(words))
+    return f"{differences} <= ({a}[{words}] + {b}[{words}]) * {(1 - threshold) / (1 + threshold) + 1e-9}D"
 
 
 def find_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -181,13 +177,18 @@ def find_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     # a pair that shares several bands is made in the first of them alone
     condition = f"x.band = y.band and x.part < y.part and {_alike('x.outline', 'y.outline', threshold)} and not arrays_overlap(x.earlier, y.earlier)"
     across = placed.alias("x").join(placed.alias("y"), F.expr(condition)).select(F.expr("least(x.id, y.id) a"), F.expr("greatest(x.id, y.id) b"))
-    rest = linked(across.distinct().join(stars, ["a", "b"], "left_anti"))
-
-    groups = connected_components(near.unionByName(rest), "a", "b")
-    classes = firsts.join(groups, firsts["id"] == groups["node"], "left").select("content", F.coalesce("component_id", "id").alias("group_id"))
+    rest = linked(across.distinct().join(stars, ["a", "b"], "left_anti")).checkpoint(eager=True)
+
+    classes = firsts.join(parts, firsts["id"] == parts["node"], "left").select("content", "id", F.coalesce("component_id", "id").alias("group_id"))
+    if not rest.isEmpty():
+        # these links join whole components, of which far fewer are left than texts
+        part = classes.select("id", "group_id")
+        ends = rest.join(part.toDF("a", "x"), "a").join(part.toDF("b", "y"), "b")
+        joined = connected_components(ends, "x", "y")
+        classes = classes.join(joined, classes["group_id"] == joined["node"], "left").select("content", F.coalesce("component_id", "group_id").alias("group_id"))
     return (
         signed.select("doc_id", F.when(F.col("filled"), F.col("content")).alias("content"))
-        .join(classes, "content", "left")
+        .join(classes.select("content", "group_id"), "content", "left")
         .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
         .withColumn("kept", F.col("doc_id") == F.col("group_id"))
     )

@@ -3,8 +3,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from salesmart.llm.near_duplicates import SLOTS, find_duplicates, signatures
+from salesmart.llm.near_duplicates import SLOTS, _alike, _shingle_sets, find_duplicates, signatures
 
 
 def _shingles(text):
@@ -77,5 +78,21 @@ def test_signatures_estimate_probability_jaccard():
     assert abs(np.mean(hits) - 0.6) < 4 * (0.24 / 60 / SLOTS) ** 0.5
 
 
+def test_outlines_never_rule_out_a_near_copy(spark):
+    """Made-up texts from a few words to thousands, each beside copies with more and more changed words."""
+    rng = random.Random(8)
+    pairs = []
+    for size in [6, 30, 200, 1500, 6000] * 4:
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        pairs += [(" ".join(base), " ".join(_edited(rng, base, changes))) for changes in (0, 1, size // 60, size // 45, size // 2)]
+    left, right = (_shingle_sets(pa.array(side))[1].to_pylist() for side in zip(*pairs, strict=True))
+    frame = spark.createDataFrame(list(zip(range(len(pairs)), left, right, strict=True)), "i int, a array<long>, b array<long>")
+    passed = {r.i for r in frame.filter(_alike("a", "b", 0.8)).collect()}
+    sets = [(_shingles(a), _shingles(b)) for a, b in pairs]
+    near = {i for i, (a, b) in enumerate(sets) if len(a & b) / len(a | b) >= 0.8}
+    assert near <= passed and len(near) > 50
+    assert len(passed) < len(pairs)
+
+
 def test_empty_table(spark):
     assert find_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
