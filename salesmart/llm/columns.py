@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Most bytes that Spark hands to a Python worker at once, where the session hasn't set its own limit.
+BATCH_BYTES = 16 << 20
+_LIMIT, _SPARKS_OWN = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
+
+
 def let_workers_import(spark: SparkSession) -> None:
     """Let Python workers find this package where the session's own process found it.
 
@@ -28,8 +33,11 @@ def add_columns(frame: DataFrame, inputs: list[Column], added: str, compute: Cal
     """``frame`` with the columns of the DDL string ``added``, computed by Arrow batches from ``inputs``.
 
     As with ``withColumns``, an existing column of an added name is replaced.
+    Batches of long texts are kept small by a setting of the session.
     """
     let_workers_import(frame.sparkSession)
+    if frame.sparkSession.conf.get(_LIMIT, "") == _SPARKS_OWN:
+        frame.sparkSession.conf.set(_LIMIT, BATCH_BYTES)
     fields = T.StructType.fromDDL(added)
     names = {f.name.lower() for f in fields}
     kept = [f for f in frame.schema if f.name.lower() not in names]
