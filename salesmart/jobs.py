@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
-from salesmart.plans import baskets, performance, reports
+from salesmart.plans import baskets, changes, performance, reports
 from salesmart.plans.star import Star
 from salesmart.sources.inputs import read_input, read_inputs
 
@@ -575,3 +575,35 @@ def find_transaction(spark: SparkSession, folder: str) -> DataFrame:
     sizes = star.fact_sales.filter("transaction_ref is not null").groupBy("transaction_ref").count()
     largest = sizes.orderBy(F.desc("count"), "transaction_ref").first()
     return baskets.find_transaction(spark, root, star, largest.transaction_ref if largest else "")
+
+
+# Changes, plans and master data upkeep.
+
+
+def revenue_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each category's revenue changed from 2023 to 2024: volume, list price, discount or product range."""
+    return changes.revenue_change_causes(facts_priced_as_of_sale(spark, folder), _dims(spark, folder)["dim_product"])
+
+
+def store_revenue_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a store's share of the chain's revenue moved to a lasting new level."""
+    return changes.store_revenue_breaks(load_star(spark, folder))
+
+
+def revenue_forecast_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of October to December 2024 for stores, regions and the chain, adding up for one budget."""
+    from salesmart.plans.forecasts import revenue_forecast_by_level as forecast
+
+    return forecast(load_star(spark, folder))
+
+
+def similar_master_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, stores and reps that were probably entered twice, by nearly identical names."""
+    from salesmart.operators.similarity import similar_names
+
+    dims = _dims(spark, folder)
+    found = [
+        similar_names(dims[table], f"{kind}_id", f"{kind}_name").select(F.lit(table).alias("table_name"), "*")
+        for table, kind in (("dim_product", "product"), ("dim_store", "store"), ("dim_sales_rep", "rep"))
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])

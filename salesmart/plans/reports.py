@@ -428,31 +428,25 @@ def discount_mix_by_region(star: Star) -> DataFrame:
 def transaction_totals(star: Star) -> DataFrame:
     """Totals per transaction reference, with how many stores and days reuse it.
 
-    Lines are first totalled per reference, store and day (almost always one
-    group per transaction), so the two distinct counts run over those groups
-    rather than over every line.
+    One grouping does it all: a reference's sets hold no more than the stores and days there are.
     """
-    per_visit = by_key(
-        facts_by_day(star, "full_date").filter(F.col("transaction_ref").isNotNull()),
-        ["transaction_ref", "store_id", "full_date"],
-    )
-    return per_visit.groupBy("transaction_ref").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("units").cast("bigint").alias("units_sold"),
-        _resum("net").alias("net_revenue"),
-        F.countDistinct("store_id").cast("int").alias("stores"),
-        F.countDistinct("full_date").cast("int").alias("days"),
+    lines = facts_by_day(star, "full_date").filter(F.col("transaction_ref").isNotNull())
+    return lines.groupBy("transaction_ref").agg(
+        F.count(F.lit(1)).alias("lines"),
+        _units().alias("units_sold"),
+        money_sum("net_revenue").alias("net_revenue"),
+        F.size(F.collect_set("store_id")).alias("stores"),
+        F.size(F.collect_set("full_date")).alias("days"),
         F.min("full_date").alias("first_date"),
     )
 
 
 def region_category_revenue(star: Star) -> DataFrame:
     """Net revenue of each category within each region, with its share and rank there."""
-    pairs = by_key(star.fact_sales, ["store_id", "product_id"])
     cells = (
-        _with_product(_with_store(pairs, star, "region"), star, "category")
+        _with_product(_with_store(star.fact_sales, star, "region"), star, "category")
         .groupBy("region", "category")
-        .agg(_resum("net").alias("net_revenue"), F.sum("units").cast("bigint").alias("units_sold"))
+        .agg(money_sum("net_revenue").alias("net_revenue"), _units().alias("units_sold"))
     )
     return cells.select(
         "region",
@@ -672,16 +666,13 @@ def products_vs_target(star: Star, targets: DataFrame) -> DataFrame:
 
 def export_summary(star: Star) -> DataFrame:
     """Units, revenue and profit by year, month, region and category."""
-    cells = by_key(
-        facts_by_day(star, "fiscal_year", "month_number"), ["fiscal_year", "month_number", "store_id", "product_id"]
-    )
-    facts = _with_product(_with_store(cells, star, "region"), star, "category")
+    facts = _with_product(_with_store(facts_by_day(star, "fiscal_year", "month_number"), star, "region"), star, "category")
     return (
         facts.groupBy("fiscal_year", "month_number", "region", "category")
         .agg(
-            F.sum("units").cast("bigint").alias("units_sold"),
-            _resum("net").alias("net_revenue"),
-            _resum("profit").alias("gross_profit"),
+            _units().alias("units_sold"),
+            money_sum("net_revenue").alias("net_revenue"),
+            money_sum("gross_profit").alias("gross_profit"),
         )
         .select(
             F.col("fiscal_year").cast("int"),

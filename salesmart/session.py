@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new folder under the shared folder for the tables of one job run."""
     return f"{shared_dir(spark)}/salesmart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Let Python workers find this package where the session's own process found it.
+
+    That is enough where all machines see the same path; elsewhere the package
+    has to be installed or passed with --py-files.
+    """
+    known = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    home = str(Path(__file__).resolve().parents[1])
+    if home not in known:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, known), home])
