@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from salesmart.session import let_workers_import
 
-
 #: Most bytes that Spark hands to a Python worker at once, where the session hasn't set its own limit.
 BATCH_BYTES = 16 << 20
 _LIMIT, _SPARKS_OWN = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
@@ -24,7 +23,7 @@ def add_columns(frame: DataFrame, inputs: list[Column], added: str, compute: Cal
     Batches of long texts are kept small by a setting of the session.
     """
     let_workers_import(frame.sparkSession)
-    if frame.sparkSession.conf.get(_LIMIT, "") == _SPARKS_OWN:
+    if frame.sparkSession.conf.get(_LIMIT) == _SPARKS_OWN:
         frame.sparkSession.conf.set(_LIMIT, BATCH_BYTES)
     fields = T.StructType.fromDDL(added)
     names = {f.name.lower() for f in fields}
