@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import let_workers_import
 from salesmart.llm.text import Texts, Words, mix, slices, words
-from salesmart.session import new_run_dir
+from salesmart.session import let_workers_import, new_run_dir
 
 LONGEST = 5
 UNKNOWN = "und"

@@ -26,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import let_workers_import
-from salesmart.session import new_run_dir
+from salesmart.session import let_workers_import, new_run_dir
 
 #: Bytes of the anchor vectors that are compared with all rows at once.
 GROUP_BYTES = 8 << 20

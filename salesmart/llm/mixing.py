@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.columns import add_columns, hashed_sample
 from salesmart.llm.text import slices, word_counts, words
-from salesmart.session import shared_dir
-from salesmart.session import let_workers_import
+from salesmart.session import let_workers_import, shared_dir
 
 BUCKETS = 4096
 ROWS = 512
