@@ -67,6 +67,18 @@ def test_bundles_equal_trying_all_sets(spark, shopping):
     assert {(tuple(r.bundle), r.offer): tuple(r)[2:] for r in found} == expected and len(found) == len(expected) > 20
 
 
+def test_bundle_search_only_gets_what_can_make_a_bundle(spark, monkeypatch):
+    """Twelve baskets hold a bundle and something else each; a thousand others hold chance finds."""
+    given, fit = [], baskets.FPGrowth.fit
+    monkeypatch.setattr(baskets.FPGrowth, "fit", lambda self, rows: given.extend(sorted(r["items"]) for r in rows.collect()) or fit(self, rows))
+    chosen = [[1, 2, 3, 10 + i] for i in range(12)] + [[100 + i, 1200 + i, 2300 + i, 1] for i in range(1000)]
+    rows = [raw_row("2024-02-01", 1, p, 1, 1.0, 0.0, ref=f"TXN-{i}") for i, basket in enumerate(chosen) for p in basket]
+    products = [(p, *handmade.PRODUCTS[0][1:]) for p in range(1, 3300)]
+    found = baskets.product_bundles(star_from_raw(spark, handmade.inputs(spark, raw=rows, products=products))).collect()
+    assert given == [[1, 2, 3]] * 12
+    assert {(tuple(r.bundle), r.offer, r.baskets, r.confidence) for r in found} == {((1, 2, 3), p, 12, 1.0) for p in (1, 2, 3)}
+
+
 def test_no_baskets(spark):
     star = star_from_raw(spark, handmade.inputs(spark, raw=[]))
     for report in (baskets.product_bundles, baskets.basket_value_percentiles, baskets.unusual_quantities):
