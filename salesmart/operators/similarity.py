@@ -16,7 +16,9 @@ def similar_names(records: DataFrame, key: str, name: str, threshold: float = 0.
 
     Every spelling is compared once, however many records have it. Two names
     can only reach the threshold if they share one of their rarest runs (as
-    many as may be missing, and one more), so only those are joined.
+    many as may be missing, and one more), so only those are joined. Each name
+    also has 64 bits, of which every run flips one: two names differ in at
+    least as many runs as bits, which rules out nearly all pairs as they meet.
     """
     spelled = F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
     named = records.select(F.col(key).cast("bigint").alias("id"), spelled.alias("name")).filter("name <> ''")
@@ -28,9 +30,13 @@ def similar_names(records: DataFrame, key: str, name: str, threshold: float = 0.
     rarest = entries.join(usage, "gram").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("names", "gram"))).alias("grams"))
     size = F.size("grams")
     missing = size - F.ceil(size * threshold - 1e-9)
-    prefixes = rarest.select("name", size.alias("size"), F.explode(F.slice("grams", F.lit(1), (missing + 1).cast("int"))["gram"]).alias("gram"))
+    bits = F.expr("aggregate(grams.gram, 0L, (found, g) -> found ^ shiftleft(1L, cast(pmod(xxhash64(g), 64) as int)))")
+    prefixes = rarest.select("name", size.alias("size"), bits.alias("bits"), F.explode(F.slice("grams", F.lit(1), (missing + 1).cast("int"))["gram"]).alias("gram"))
+    # Few rows make many pairs here, so the number of tasks can't follow from the size of the rows.
+    prefixes = prefixes.repartition(4 * records.sparkSession.sparkContext.defaultParallelism, "gram")
     x, y = prefixes.alias("x"), prefixes.alias("y")
-    close = f"x.gram = y.gram and x.name < y.name and least(x.size, y.size) >= {threshold - 1e-9}D * greatest(x.size, y.size)"
+    differing = (1 - threshold) / (1 + threshold) + 1e-9
+    close = f"x.gram = y.gram and bit_count(x.bits ^ y.bits) <= {differing}D * (x.size + y.size) and least(x.size, y.size) >= {threshold - 1e-9}D * greatest(x.size, y.size) and x.name < y.name"
     candidates = x.join(y, F.expr(close)).select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct()
 
     compared = candidates.join(names.toDF("a", "left"), "a").join(names.toDF("b", "right"), "b")

@@ -140,3 +140,14 @@ def test_tables_without_facts(spark):
     for report in (revenue_forecast_by_level, changes.store_revenue_breaks):
         assert report(star).count() == 0
     assert changes.revenue_change_causes(star.fact_sales, star.dim_product).count() == 0
+
+
+def test_similar_names_rules_pairs_out_as_they_meet(spark):
+    """Names of one kind and size, but of different makers: many share a rare run, none are alike."""
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefgh", k=12)) + " kettle" for _ in range(500)]
+    found = similar_names(spark.createDataFrame(list(enumerate(names)), "id int, name string"), "id", "name")
+    assert found.count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join" in line and "gram#" in line and "name#" in line)
+    assert "bit_count" in join and "REPARTITION_BY_NUM" in plan
