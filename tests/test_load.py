@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.cleaning import audit_counts, clean_sales, rejects
@@ -109,3 +110,21 @@ def test_rejects_keep_raw_values(spark):
     inputs = handmade.inputs(spark)
     out = rejects(classify(inputs.raw, etl.build_dimensions(spark, inputs))).collect()
     assert len(out) == 6 and {r.reason for r in out} == {"null_key", "bad_quantity", "null_quantity", "unknown_product"}
+
+
+def test_raw_rows_and_measures_do_not_move(spark):
+    """However large Spark thinks the master data is, only the narrow facts are shuffled, once."""
+    inputs = handmade.inputs(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = fresh_root()
+        dims = etl.load_dimensions(spark, inputs, root)
+        plan = classify(inputs.raw, dims)._jdf.queryExecution().executedPlan().toString()
+        etl.run_etl(spark, inputs, root)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+    q, cents = F.col("quantity"), "decimal(14,2)"
+    facts = wh.read_facts(spark, root)
+    right = (F.col("gross_revenue") == (q * F.col("unit_price")).cast(cents)) & (F.col("gross_profit") == (q * (F.col("unit_price") - F.col("unit_cost"))).cast(cents))
+    assert facts.count() == facts.filter(right).count() > 0
