@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from salesmart import jobs
@@ -50,3 +52,12 @@ def test_date_filter_reaches_the_fact_scan(spark, small, tmp_path):
     text = plan(facts)
     assert "PushedFilters: [IsNotNull(date_id), GreaterThanOrEqual(date_id,20241201)]" in text
     assert "ReadSchema: struct<date_id:int,net_revenue:decimal(14,2)>" in text
+
+
+def test_product_history_is_not_sent_out_with_each_step(spark, small):
+    from salesmart.plans.star import build_dimensions, classify_as_known
+    from salesmart.sources.inputs import read_inputs
+
+    inputs = read_inputs(spark, small)
+    text = plan(classify_as_known(inputs.raw, build_dimensions(spark, inputs), inputs.product_master))
+    assert "ShuffledHashJoin [product_id#" in text and "BroadcastHashJoin [product_id#" not in text
