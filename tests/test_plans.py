@@ -61,3 +61,11 @@ def test_product_history_is_not_sent_out_with_each_step(spark, small):
     inputs = read_inputs(spark, small)
     text = plan(classify_as_known(inputs.raw, build_dimensions(spark, inputs), inputs.product_master))
     assert "ShuffledHashJoin [product_id#" in text and "BroadcastHashJoin [product_id#" not in text
+
+
+def test_daily_summary_keeps_no_sums_for_each_transaction(spark, small):
+    from salesmart.plans import reports
+
+    grouped = re.findall(r"keys=\[([^\]]*)\], functions=\[(.*)", plan(reports.daily_store_summary(jobs.load_star(spark, small))))
+    by_transaction = [functions for keys, functions in grouped if "transaction_ref" in keys]
+    assert by_transaction and not any("sum(" in functions for functions in by_transaction)
