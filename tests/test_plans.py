@@ -69,3 +69,11 @@ def test_daily_summary_keeps_no_sums_for_each_transaction(spark, small):
     grouped = re.findall(r"keys=\[([^\]]*)\], functions=\[(.*)", plan(reports.daily_store_summary(jobs.load_star(spark, small))))
     by_transaction = [functions for keys, functions in grouped if "transaction_ref" in keys]
     assert by_transaction and not any("sum(" in functions for functions in by_transaction)
+
+
+def test_matching_facts_drops_other_dates_before_any_shuffle(spark, small):
+    from salesmart.plans.changes import differing_days
+
+    facts = jobs.load_star(spark, small).fact_sales
+    text = plan(differing_days(facts.filter("date_id <> 20240315"), facts))
+    assert re.search(r"BroadcastHashJoin \[date_id#\d+\], \[date_id#\d+\], LeftSemi", text)
