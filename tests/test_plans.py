@@ -77,3 +77,10 @@ def test_matching_facts_drops_other_dates_before_any_shuffle(spark, small):
     facts = jobs.load_star(spark, small).fact_sales
     text = plan(differing_days(facts.filter("date_id <> 20240315"), facts))
     assert re.search(r"BroadcastHashJoin \[date_id#\d+\], \[date_id#\d+\], LeftSemi", text)
+
+
+def test_csv_rows_are_parsed_once(spark, tmp_path):
+    from salesmart.sources.inputs import read_raw_sales_csv
+
+    (tmp_path / "sales.csv").write_text("batch_id,store_id\n1,2\n")  # made up for this test
+    assert plan(read_raw_sales_csv(spark, str(tmp_path))).count("FileScan csv") == 1
