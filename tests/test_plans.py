@@ -84,3 +84,15 @@ def test_csv_rows_are_parsed_once(spark, tmp_path):
 
     (tmp_path / "sales.csv").write_text("batch_id,store_id\n1,2\n")  # made up for this test
     assert plan(read_raw_sales_csv(spark, str(tmp_path))).count("FileScan csv") == 1
+
+
+def test_merging_master_data_sends_none_through_the_driver(spark, small, tmp_path, monkeypatch):
+    from salesmart.plans.etl import load_products
+    from salesmart.sources import warehouse as wh
+    from salesmart.sources.inputs import read_input
+
+    feed, written = read_input(spark, small, "product_master"), []
+    load_products(spark, feed, str(tmp_path))
+    monkeypatch.setattr(wh, "write_snapshot", lambda df, *_: written.append(plan(df)))
+    load_products(spark, feed, str(tmp_path))
+    assert len(written) == 1 and "BroadcastExchange" not in written[0]
