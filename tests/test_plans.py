@@ -96,3 +96,7 @@ def test_merging_master_data_sends_none_through_the_driver(spark, small, tmp_pat
     monkeypatch.setattr(wh, "write_snapshot", lambda df, *_: written.append(plan(df)))
     load_products(spark, feed, str(tmp_path))
     assert len(written) == 1 and "BroadcastExchange" not in written[0]
+
+
+def test_quota_risk_sums_the_facts_once(spark, small):
+    assert "FileScan" not in plan(jobs.quota_risk_scores(spark, small))
