@@ -100,3 +100,19 @@ def test_merging_master_data_sends_none_through_the_driver(spark, small, tmp_pat
 
 def test_quota_risk_sums_the_facts_once(spark, small):
     assert "FileScan" not in plan(jobs.quota_risk_scores(spark, small))
+
+
+def test_facts_are_ordered_by_nothing_but_their_month(spark, tmp_path, monkeypatch):
+    from salesmart.plans import etl
+    from salesmart.sources import warehouse as wh
+    from tests import handmade
+
+    written, append = {}, wh.append_rows
+
+    def noted(df, root, name, *rest):
+        written[name] = plan(df)
+        append(df, root, name, *rest)
+
+    monkeypatch.setattr(wh, "append_rows", noted)
+    etl.run_etl(spark, handmade.inputs(spark), str(tmp_path))
+    assert "Exchange" in written["fact_sales"] and "Sort " not in written["fact_sales"]

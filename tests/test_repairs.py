@@ -57,6 +57,21 @@ def test_a_month_that_is_empty_now_loses_its_old_facts(spark, tmp_path):
     assert sorted(r.date_id for r in wh.read_facts(spark, root).collect()) == [20231115, 20231231]
 
 
+def test_reloading_a_month_parses_only_its_own_rows(spark, tmp_path, monkeypatch):
+    root, inputs, written = str(tmp_path), handmade.inputs(spark), []
+    monkeypatch.setattr(wh, "append_facts", lambda facts, *_, **__: written.append(facts))
+    etl.reload_month(spark, inputs, root, 2024, 2)
+    text = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("RLIKE(") == 1 and "StartsWith(trim(sale_date" in text
+
+
+def test_a_sale_day_with_spaces_or_a_time_belongs_to_its_month(spark, tmp_path):
+    days = ["  2024-02-29 23:59:59 ", "2024-02-01", "2024-02-30", "2024-2-03", "2024-03-01 00:00:00", "2023-02-01"]
+    root, inputs = str(tmp_path), handmade.inputs(spark, raw=[raw_row(d, 1, 1, 1, 1.0, 0.0, "T") for d in days])
+    etl.reload_month(spark, inputs, root, 2024, 2)
+    assert sorted(r.date_id for r in wh.read_facts(spark, root).collect()) == [20240201, 20240229]
+
+
 def _late_master_data(spark):
     """Three nights; product 1 changes its price, store 2 opens and rep 2 starts between them."""
     nights = [dt.datetime(2024, 3, d, 2) for d in (1, 2, 3)]
