@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import parse_sale_date
 from salesmart.functions.money import ratio_half_up, safe_percent
+from salesmart.operators.cleaning import clean_discount
 from salesmart.plans.dimensions import build_dim_date
 
 
@@ -33,6 +34,19 @@ def test_sale_day_parsing(spark):
     assert got == [dt.date(2024, 2, 29), dt.date(2024, 2, 29)] + [None] * 7
 
 
+def test_only_plain_dates_of_ten_characters_skip_the_pattern(spark):
+    loose = ["2024-2-3 5", "2024-02-3T", "2024-02-3\t", "20240-2-03", "+2024-2-03", "\t024-02-03", "2024-02-T3", "2024-2- 03", "2024/02/03", "2024-02-00"]
+    df = spark.createDataFrame([(t,) for t in [*loose, "0001-01-01", "9999-12-31"]], "s string").select(parse_sale_date(F.col("s")).alias("d"))
+    assert [r.d for r in df.collect()] == [None] * len(loose) + [dt.date(1, 1, 1), dt.date(9999, 12, 31)]
+
+
+def test_whole_discounts_and_fractions_are_clamped_alike(spark):
+    given = [10.0, 12.5, 0.125, -0.0, -3.0, 50.0, 50.5, 1e300, float("nan"), float("inf"), None]
+    df = spark.createDataFrame([(d,) for d in given], "d double").select(clean_discount(F.col("d")).alias("d"))
+    assert [r.d for r in df.collect()] == [D("10.00"), D("12.50"), D("0.13"), D("0.00"), D("0.00"), D("50.00"), D("50.00"), D("50.00"), None, D("50.00"), None]
+    assert "THEN cast(try_cast(d" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_calendar_edges(spark):
     cal = {r.full_date: r for r in build_dim_date(spark).collect()}
     assert len(cal) == 731
