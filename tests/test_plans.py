@@ -116,3 +116,19 @@ def test_facts_are_ordered_by_nothing_but_their_month(spark, tmp_path, monkeypat
     monkeypatch.setattr(wh, "append_rows", noted)
     etl.run_etl(spark, handmade.inputs(spark), str(tmp_path))
     assert "Exchange" in written["fact_sales"] and "Sort " not in written["fact_sales"]
+
+
+def test_key_insights_read_the_facts_twice(spark, small, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    star, scans, checkpoint = jobs.load_star(spark, small), [], DataFrame.checkpoint
+
+    def noted(df, eager=True):
+        scans.append(plan(df).count("FileScan"))
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    from salesmart.plans import reports
+
+    left = _read_schemas(plan(reports.key_insights(star)), "net_revenue#")
+    assert sum(scans) + len(left) == 2
